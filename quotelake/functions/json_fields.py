@@ -39,7 +39,9 @@ RESPONSE_KEYS = {
 
 RESPONSE_TEXT_SCHEMA = StructType([StructField(key, StringType()) for key in RESPONSE_KEYS])
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """The Unix epoch as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def quote_fields_as_text(doc: Column | str) -> Column:
@@ -63,7 +65,7 @@ def epoch_text_to_seconds(text: Column) -> Column:
 
 def seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a zone-less UTC wall-clock timestamp, whatever the session zone."""
-    return F.timestamp_add("SECOND", seconds, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, epoch_ntz())
 
 
 def epoch_text_to_ntz(text: Column) -> Column:

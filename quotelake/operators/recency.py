@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.sizing import join_measured
-
 KPI_COLUMNS = ("symbol", "current_price", "change_amount", "change_percent")
 
 # Newest first: these keys descending, NULLs last.
@@ -79,8 +77,9 @@ def rank_within_key(
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     starts = starts.select("_part", F.col(key).alias("_key"), "_start", "_first")
-    joined = join_measured(
-        laid_out,
+    # ``starts`` has at most partitions + keys rows; adaptive execution broadcasts it
+    # once its measured size is known to be small.
+    joined = laid_out.join(
         starts,
         (laid_out["_part"] == starts["_part"]) & laid_out[key].eqNullSafe(starts["_key"]),
     )

@@ -150,16 +150,12 @@ def _day_price(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
         F.col("symbol").alias("_s"), F.col("candle_time").alias("_d"), column
     )
     cond = silver["symbol"].eqNullSafe(per_day["_s"]) & silver["candle_time"].eqNullSafe(per_day["_d"])
-    joined = candles_join(silver, per_day, cond)
+    # Shuffle join on (symbol, day); adaptive execution broadcasts the per-day side when
+    # small and splits a hot day's partition of silver when large.
+    joined = silver.join(per_day, cond, "left")
     return joined.select("symbol", "market_timestamp", "current_price", column)
 
 
-def candles_join(silver: DataFrame, per_day: DataFrame, cond) -> DataFrame:
-    from quotelake.operators.sizing import join_measured
-
-    return join_measured(silver, per_day, cond, "left")
-
-
 def day_first_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _day_price(spark, tables_dir, "candle_open")
 
