@@ -65,20 +65,24 @@ def stamp_poll_time(polls: DataFrame) -> DataFrame:
     return polls.select("poll_id", epoch_seconds_floor("polled_at").alias("timestamp"))
 
 
-def normalize_response(polls: DataFrame) -> DataFrame:
-    """Rename c, h, l, o, pc to the quote fields, add ticker and poll time, drop other keys."""
+def normalize_response(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename c, h, l, o, pc to the quote fields, add ticker and poll time, drop other keys.
+
+    ``keep`` names poll columns (such as ``polled_at``) to carry after the quote fields.
+    """
+    carried = [c for c in keep if c not in ("poll_id", "ticker", "polled_at")]
     parsed = polls.select(
-        "poll_id", "ticker", "polled_at", F.from_json("response", RESPONSE_TEXT_SCHEMA).alias("_r")
+        "poll_id", "ticker", "polled_at", *carried, F.from_json("response", RESPONSE_TEXT_SCHEMA).alias("_r")
     )
     prices = [decimal_text_to_double(F.col("_r")[k]).alias(name) for k, name in RESPONSE_KEYS.items()]
     return parsed.select(
-        "poll_id", "ticker", *prices, epoch_seconds_floor("polled_at").alias("timestamp")
+        "poll_id", "ticker", *prices, epoch_seconds_floor("polled_at").alias("timestamp"), *keep
     )
 
 
-def polled_quotes(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
+def polled_quotes(polls: DataFrame, watchlist: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The producer's quotes: listed symbols, non-empty responses, normalized and stamped."""
-    return normalize_response(drop_empty_responses(watchlist_filter(polls, watchlist)))
+    return normalize_response(drop_empty_responses(watchlist_filter(polls, watchlist)), keep)
 
 
 def json_encode(quotes: DataFrame) -> DataFrame:
