@@ -43,6 +43,9 @@ REJECT_SCHEMA = T.StructType(
 
 DEFAULT_WRITE_BUCKETS = 4
 
+# Receive times order versions of an object; JSON keeps them to the microsecond.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def archive_batch(
     batch: DataFrame,
@@ -71,7 +74,7 @@ def archive_batch(
         )
         bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(int(write_buckets)))
         spread = records.repartition("symbol", bucket)
-        overwrite_batch(spread, lake_dir, batch_id, fmt="json", partition_by=("symbol",))
+        overwrite_batch(spread, lake_dir, batch_id, fmt="json", partition_by=("symbol",), options=JSON_OPTIONS)
     finally:
         classified.unpersist()
 
@@ -100,7 +103,7 @@ def archive_stream(
 def _lake_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     # The record columns only; the folder names add symbol and batch_id, which the
     # records already carry as ticker and need not be read.
-    return spark.read.schema(LAKE_RECORD_SCHEMA).json(lake_dir).select(*LAKE_RECORD_SCHEMA.fieldNames())
+    return spark.read.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS).json(lake_dir).select(*LAKE_RECORD_SCHEMA.fieldNames())
 
 
 def read_lake_log(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ def overwrite_batch(
     batch_id: int,
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
+    options: dict[str, str] | None = None,
 ) -> None:
     """Write one micro-batch under ``root`` so that a retry replaces, never duplicates, it.
 
@@ -76,6 +77,7 @@ def overwrite_batch(
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH_COLUMN)
         .format(fmt)
+        .options(**(options or {}))
         .save(root)
     )
 

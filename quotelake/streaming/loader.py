@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import ingest
-from quotelake.streaming.archive import LAKE_RECORD_SCHEMA
+from quotelake.streaming.archive import JSON_OPTIONS, LAKE_RECORD_SCHEMA
 from quotelake.streaming.files import overwrite_batch
 
 LOAD_INTERVAL = "5 minutes"
@@ -96,7 +96,7 @@ def load_objects_stream(
 
 def stream_lake_log(spark: SparkSession, lake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the records appended to a JSON-lines lake."""
-    reader = spark.readStream.schema(LAKE_RECORD_SCHEMA)
+    reader = spark.readStream.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.json(lake_dir)
