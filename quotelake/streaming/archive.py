@@ -5,9 +5,11 @@ with their reason, accepted ones are appended to the lake as JSON-lines records
 carry their object key and whole document. The lake is append-only; replacing an object
 by a later write of the same key happens when the lake is read (``read_lake_objects``).
 
-Lake files are partitioned by symbol. Rows are spread over ``(symbol, bucket)`` before
-writing, where the bucket comes from the message position, so one busy symbol is written
-by several tasks and a batch writes a bounded number of files per symbol.
+Lake files are partitioned by symbol. Before writing, a batch is range-partitioned on
+``(symbol, partition, offset)``: each task receives a contiguous run of symbols, so a
+quiet symbol lands in one file, while the rows of a busy symbol are cut into several
+ranges by message position and written by several tasks. Adaptive execution sizes the
+ranges, so a batch writes about one file per symbol plus one per task.
 """
 
 from __future__ import annotations
@@ -41,8 +43,6 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_WRITE_BUCKETS = 4
-
 # Receive times order versions of an object; JSON keeps them to the microsecond.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -52,7 +52,6 @@ def archive_batch(
     batch_id: int,
     lake_dir: str,
     rejects_dir: str,
-    write_buckets: int = DEFAULT_WRITE_BUCKETS,
 ) -> None:
     """Archive one micro-batch of topic records: rejects and lake records."""
     classified = ingest.classify_messages(batch).persist()
@@ -72,8 +71,7 @@ def archive_batch(
             "topic",
             F.col("ticker").alias("symbol"),
         )
-        bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(int(write_buckets)))
-        spread = records.repartition("symbol", bucket)
+        spread = records.repartitionByRange("symbol", "partition", "offset")
         overwrite_batch(spread, lake_dir, batch_id, fmt="json", partition_by=("symbol",), options=JSON_OPTIONS)
     finally:
         classified.unpersist()
@@ -85,12 +83,11 @@ def archive_stream(
     rejects_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    write_buckets: int = DEFAULT_WRITE_BUCKETS,
 ):
     """Start the checkpointed consumer over a stream of topic records; returns the query."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        archive_batch(batch, batch_id, lake_dir, rejects_dir, write_buckets)
+        archive_batch(batch, batch_id, lake_dir, rejects_dir)
 
     return (
         records.writeStream.foreachBatch(each)
