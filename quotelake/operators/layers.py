@@ -86,8 +86,12 @@ def bronze_quotes(raw: DataFrame, doc_col: str = "data", keep: tuple[str, ...] =
 
     ``keep`` names raw columns (such as ``loaded_at``) to carry along after the bronze
     columns. The document is parsed once; all fields are read from that one struct.
+    The parse sits inside a generator (``inline`` of a one-element array), which the
+    optimizer cannot push filters through: a later filter on a bronze or silver column
+    reads the parsed struct instead of parsing the document again for each predicate.
     """
-    parsed = raw.select(quote_fields_as_text(doc_col).alias("_q"), *keep)
+    one_row = F.struct(quote_fields_as_text(doc_col).alias("_q"), *[F.col(c) for c in keep])
+    parsed = raw.select(F.inline(F.array(one_row)))
     q = F.col("_q")
     return parsed.select(
         decimal_text_to_double(q["current_price"]).alias("current_price"),

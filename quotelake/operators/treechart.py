@@ -1,9 +1,11 @@
 """The treechart: latest-day average price beside all-history volatility.
 
 ``gold_treechart`` reads silver once. One ``groupBy(symbol, day)`` with decomposable
-aggregates (count, sum, population variance) yields a small per-symbol-day table; the
-latest day, the latest-day mean and the all-history population standard deviation are
-all derived from it. Daily moments are combined with the parallel-variance formula
+aggregates (count, sum, population variance) yields a small per-symbol-day table, whose
+size grows with symbols times days, not with quotes. It is written once to the shared
+checkpoint folder; the latest day, the latest-day mean and the all-history population
+standard deviation are all derived from that copy, so the quotes are scanned and parsed
+once however many branches read the daily table. Daily moments are combined with the parallel-variance formula
 (total M2 = sum of daily M2 + sum of n * (daily mean - overall mean)^2), which equals
 ``stddev_pop`` over the rows without the cancellation of a sum-of-squares form.
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.mathfns import guarded_ratio, safe_cast_price_column
 from quotelake.functions.timefns import local_date, trade_date
+from quotelake.operators.sizing import materialize
 
 TREECHART_COLUMNS = ("symbol", "avg_price", "volatility", "relative_volatility")
 
@@ -121,7 +124,7 @@ def sort_symbols(df: DataFrame) -> DataFrame:
 
 def treechart_rows(prices: DataFrame, price_col: str = "current_price_dbl") -> DataFrame:
     """Treechart rows, unordered, from one pass over the prices."""
-    daily = daily_moments(prices, price_col)
+    daily = materialize(daily_moments(prices, price_col))
     return symbol_join(latest_day_means(daily), history_volatility(daily))
 
 
