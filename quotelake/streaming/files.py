@@ -66,19 +66,18 @@ def overwrite_batch(
 ) -> None:
     """Write one micro-batch under ``root`` so that a retry replaces, never duplicates, it.
 
-    Rows land in ``{root}/{partition_by...}/batch_id={batch_id}``; with dynamic partition
-    overwrite a retried batch rewrites only its own folders.
+    Rows land in ``{root}/batch_id={batch_id}/{partition_by...}``. The batch folder
+    belongs to this batch alone, so a plain overwrite of it makes a retried batch
+    replace its own output; inside it, ``partition_by`` folders are written directly,
+    with none of the per-folder staging and renaming of a dynamic partition overwrite.
+    Readers of ``root`` see ``batch_id`` and the ``partition_by`` columns as partitions.
     """
-    from pyspark.sql import functions as F
-
-    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
     (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COLUMN)
+        df.write.mode("overwrite")
+        .partitionBy(*partition_by)
         .format(fmt)
         .options(**(options or {}))
-        .save(root)
+        .save(f"{root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
     )
 
 
