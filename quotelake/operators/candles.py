@@ -110,6 +110,23 @@ def sort_candles(candles: DataFrame) -> DataFrame:
     return candles.orderBy(F.asc_nulls_last("symbol"), F.asc_nulls_last("candle_time"))
 
 
+def daily_close_returns(candles: DataFrame) -> DataFrame:
+    """Each dated candle's close beside the symbol's previous dated close and the return.
+
+    close_return = (close - previous close) / previous close; NULL on a symbol's first
+    date and when the previous close is 0. The NULL-date candle has no place in the
+    order and is left out. The window holds one row per date of a symbol's history,
+    not one per quote, so even a symbol with most of the quotes fits one task.
+    """
+    dated = candles.where(F.col("candle_time").isNotNull())
+    w = Window.partitionBy("symbol").orderBy("candle_time")
+    previous = F.lag("candle_close").over(w)
+    change = F.col("candle_close") - F.col("prev_candle_close")
+    return dated.select("symbol", "candle_time", "candle_close", previous.alias("prev_candle_close")).select(
+        "*", F.try_divide(change, F.nullif(F.col("prev_candle_close"), F.lit(0.0))).alias("close_return")
+    )
+
+
 def gold_candlestick(silver: DataFrame, n: int = DEFAULT_CANDLES) -> DataFrame:
     """The last n daily candles per symbol with a trend line, sorted for charting."""
     return sort_candles(last_n_candles(daily_candles(silver), n)).select(*CANDLE_COLUMNS)

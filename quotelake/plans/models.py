@@ -142,6 +142,11 @@ def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.daily_candles(_silver(spark, tables_dir))
 
 
+def daily_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day close-to-close return per symbol over its full candle history."""
+    return candles.daily_close_returns(candles.daily_candles(_silver(spark, tables_dir)))
+
+
 def _day_price(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
     # Per-(symbol, day) open/close aggregated before the shuffle, then joined back to
     # each row; a hot symbol's day never lands in a single task.
