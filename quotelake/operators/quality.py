@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.timefns import loaded_after_day, trade_date
+from quotelake.operators.sizing import materialize
 
 
 def _count_if(cond) -> F.Column:
@@ -82,8 +83,10 @@ def stale_symbols(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     One pass over silver: the per-symbol latest timestamp also decides staleness, since a
     symbol has a row on the global latest day exactly when its own latest row is dated so.
+    That per-symbol table, one row per symbol, is written once to the shared checkpoint
+    folder and read by both the latest-day aggregate and the join.
     """
-    last = silver.groupBy("symbol").agg(F.max("market_timestamp").alias("last_quote_at"))
+    last = materialize(silver.groupBy("symbol").agg(F.max("market_timestamp").alias("last_quote_at")))
     day = last.agg(trade_date(F.max("last_quote_at")).alias("max_day"))
     listed = watchlist.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     joined = listed.join(last, "symbol", "left")
