@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.timefns import loaded_after_day, trade_date
+from quotelake.operators.recency import rank_within_key
 from quotelake.operators.sizing import materialize
 
+DEFAULT_GAP_SECONDS = 30 * 60
+
 
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
@@ -94,3 +97,31 @@ def stale_symbols(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
     # quote is dated that day drop out; NULL dates and a NULL day match nothing.
     fresh = trade_date(joined["last_quote_at"]) == day["max_day"]
     return joined.join(F.broadcast(day), fresh, "left_anti").select("symbol", "last_quote_at")
+
+
+def quote_gaps(silver: DataFrame, min_gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per symbol, each stretch between consecutive quotes longer than ``min_gap_seconds``.
+
+    Quotes with a symbol and a timestamp are numbered per symbol in time order by
+    ``rank_within_key``, which range-partitions instead of holding a symbol in one task.
+    The numbered quotes are written once to the shared checkpoint folder, then each quote
+    is joined to the quote numbered just before it. The join key (symbol, number) is
+    unique, so a busy symbol spreads over all tasks. Repeated timestamps give gaps of 0
+    and are never reported.
+    """
+    timed = silver.where(F.col("symbol").isNotNull() & F.col("market_timestamp").isNotNull())
+    ranked = materialize(
+        rank_within_key(timed.select("symbol", "market_timestamp"), "symbol", [F.col("market_timestamp").asc()])
+    )
+    previous = ranked.select(
+        F.col("symbol").alias("_symbol"),
+        (F.col("rn") + F.lit(1)).alias("_next"),
+        F.col("market_timestamp").alias("gap_start"),
+    )
+    pairs = ranked.join(
+        previous, (ranked["symbol"] == previous["_symbol"]) & (ranked["rn"] == previous["_next"]), "inner"
+    )
+    gap = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("market_timestamp"))
+    return pairs.select(
+        "symbol", "gap_start", F.col("market_timestamp").alias("gap_end"), gap.alias("gap_seconds")
+    ).where(F.col("gap_seconds") > F.lit(int(min_gap_seconds)))

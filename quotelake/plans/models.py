@@ -268,6 +268,11 @@ def approx_distinct_symbols_per_day(spark: SparkSession, tables_dir: str) -> Dat
     return quality.approx_distinct_symbols_per_day(_silver(spark, tables_dir))
 
 
+def quote_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than thirty minutes without a quote, per symbol."""
+    return quality.quote_gaps(_silver(spark, tables_dir))
+
+
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stale_symbols(_silver(spark, tables_dir), tables.watchlist(spark, tables_dir))
 
