@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from quotelake.operators.quality import quote_gaps
 from quotelake.plans import models
 from quotelake.plans.models_sql import SILVER_QUOTES
 from tests.conftest import duck_for, tables_dir
@@ -90,3 +91,35 @@ def test_approx_distinct_symbols_per_day_within_five_percent(spark, folder):
     for day, symbols in exact.items():
         allowed = max(1, round(0.05 * len(symbols)))
         assert abs(estimates[day] - len(symbols)) <= allowed, (day, estimates[day], len(symbols))
+
+
+def test_quote_gaps_with_one_symbol_holding_most_quotes(spark):
+    # Made-up quotes: one busy symbol spans several range partitions, with repeated
+    # timestamps, plus two quiet symbols and rows without a time or a symbol.
+    start = dt.datetime(2025, 6, 2, 9, 30)
+    rows = []
+    clock = start
+    for i in range(3000):
+        # Mostly a few seconds apart; every 500th quote comes an hour after the one before.
+        clock += dt.timedelta(seconds=3600 if i % 500 == 499 else 11 + 7 * (i % 5))
+        rows.append(("HOT", clock))
+    rows += [("HOT", rows[10][1]), ("HOT", rows[10][1])]
+    rows += [("QUIET", start), ("QUIET", start + dt.timedelta(hours=5)), ("ONE", start)]
+    rows += [("QUIET", None), (None, start), (None, start + dt.timedelta(days=1))]
+    silver = spark.createDataFrame(rows, "symbol string, market_timestamp timestamp_ntz")
+
+    expected = []
+    per_symbol = defaultdict(list)
+    for symbol, ts in rows:
+        if symbol is not None and ts is not None:
+            per_symbol[symbol].append(ts)
+    for symbol, times in per_symbol.items():
+        times.sort()
+        for before, after in zip(times, times[1:]):
+            seconds = int((after - before).total_seconds())
+            if seconds > 1800:
+                expected.append((symbol, before, after, seconds))
+
+    actual = [tuple(r) for r in quote_gaps(silver).collect()]
+    assert sorted(actual) == sorted(expected)
+    assert expected
