@@ -3,8 +3,8 @@
 Producer: landed API responses for watchlist symbols become normalized, time-stamped
 quote messages. Consumer: topic messages are decoded, split into accepted and rejected,
 keyed per ticker and second, and reduced so that the last write of each key wins.
-All steps are row-local except the watchlist semi-join (broadcast by adaptive execution when
-its measured size is small) and the last-write reduction, which aggregates with a struct max so
+All steps are row-local except the watchlist semi-join (broadcast only after its measured
+size is found to fit the broadcast threshold) and the last-write reduction, which aggregates with a struct max so
 each map task forwards one candidate per key.
 """
 
@@ -23,6 +23,7 @@ from quotelake.functions.json_fields import (
     parse_document,
 )
 from quotelake.functions.timefns import epoch_seconds_floor
+from quotelake.operators.sizing import join_measured
 
 DEFAULT_TOPIC = "stock-quotes"
 
@@ -44,9 +45,9 @@ def watchlist_filter(polls: DataFrame, watchlist: DataFrame, ticker_col: str = "
     """Keep polls whose ticker equals a watchlist symbol exactly (no trimming or folding)."""
     symbols = watchlist.select(F.col("symbol").alias("_symbol")).where(F.col("_symbol").isNotNull())
     # A semi-join needs no distinct: a symbol listed twice still keeps each poll once.
-    # Adaptive execution broadcasts the watchlist when its measured shuffle output is
-    # small and keeps a shuffle join otherwise.
-    return polls.join(symbols, polls[ticker_col] == F.col("_symbol"), "left_semi")
+    # The watchlist is materialized and counted first; it is broadcast only when that
+    # measured size fits the broadcast threshold, and joined by shuffle otherwise.
+    return join_measured(polls, symbols, polls[ticker_col] == F.col("_symbol"), "left_semi")
 
 
 def non_empty_object(text: Column) -> Column:
