@@ -23,11 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.llm.character_models import CharacterModels
-from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, held_out, map_texts, table, text_of
+from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, held_out, map_texts, table
 
 FIT_DOCS = 1000  # per language
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+FIELDS = [
+    T.StructField("lang_pred", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("rejected", T.BooleanType()),
+]
 SHORT_TEXT_ERRORS = 6  # standard errors of the mean loss that a short text may be off
 
 
@@ -103,7 +108,7 @@ def _new_judge(model: LanguageModel | None):
         nonlocal known, losses, lengths
         if len(known) > WORDS_REMEMBERED:
             known, losses, lengths = WordIds(), losses[:0], lengths[:0]
-        words = [known.of(LETTERS.findall(text.lower())) for text in texts]
+        words = [known.of(LETTERS.findall((text or "").lower())) for text in texts]
         fresh = list(known)[len(lengths) :]
         if fresh and model:
             loss, length = model.models.losses(fresh)
@@ -121,15 +126,14 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep_text: bool = Fals
     executors once as a broadcast variable.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = [
-        T.StructField("lang_pred", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("rejected", T.BooleanType()),
-    ]
-    texts = docs.withColumn("_read", text_of("text"))
-    if not keep_text:
-        texts = texts.drop("text")
-    return map_texts(texts, lambda: _new_judge(shared.value), fields, column="_read")
+    return map_texts(docs, lambda: _new_judge(shared.value), FIELDS, keep=keep_text)
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, with all their columns."""
+    clashing = {f.name: f"own_{f.name}" for f in FIELDS if f.name in docs.columns}
+    judged = predict(docs.withColumnsRenamed(clashing), fit(docs), keep_text=True).filter("NOT rejected")
+    return judged.drop(*[f.name for f in FIELDS]).withColumnsRenamed({v: k for k, v in clashing.items()})
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

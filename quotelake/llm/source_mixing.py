@@ -191,6 +191,40 @@ def mixed_words(docs: DataFrame) -> DataFrame:
     )
 
 
+def _row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which only rows alike in id, source and text share."""
+    text_key = F.md5(text_of("text")).alias("text_key")
+    return docs.withColumn("_key", F.to_json(F.struct("doc_id", "source", text_key)))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each document with the words taken from it, with all its columns.
+
+    A document comes once for each epoch that takes from it. Taken whole it keeps its text;
+    else its text is the taken words with the space that follows them. Of rows alike in id,
+    source and text, the other columns of one are used for all.
+    """
+    placed = lay_out(docs)
+    key = F.to_json(F.struct("doc_id", "source", "text_key")).alias("_key")
+    spans = taken_spans(placed, source_plan(placed)).groupBy("row", "epoch").agg(
+        F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("_spans"),
+        F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"),
+    )
+    spans = placed.select("row", "size", key).join(spans, "row").select("_key", "_spans", (F.col("_taken") == F.col("size")).alias("_whole"))
+    keyed = _row_key(docs)
+    alike = materialize(placed.groupBy(key).count().filter("count > 1").select("_key"))
+    if not alike.isEmpty():
+        once = keyed.join(alike, "_key", "left_semi").dropDuplicates(["_key"])
+        keyed = keyed.join(alike, "_key", "left_anti").unionByName(once)
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    mixed = keyed.join(spans, "_key").withColumn("_words", F.when(~F.col("_whole"), words))
+    runs = F.transform(
+        "_spans", lambda s: F.slice("_words", (s["from_word"] + 1).cast("int"), (s["to_word"] - s["from_word"]).cast("int"))
+    )
+    taken = F.when(F.col("_whole"), F.col("text")).otherwise(F.concat_ws("", F.flatten(runs)))
+    return mixed.withColumn("text", taken).select(docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all documents takes from each."""
     return mixed_words(table(spark, tables_dir, "documents")).drop("source")
