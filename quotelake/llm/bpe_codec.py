@@ -12,6 +12,7 @@ decodes to no bytes. Repeated rows are encoded one by one.
 from __future__ import annotations
 
 import heapq
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -37,21 +38,21 @@ class MergeReplay:
     def _pair_rank(self, left: int, right: int) -> int | None:
         pair = (left, right)
         if pair not in self._pairs:
-            if len(self._pairs) > 1_000_000:
+            if len(self._pairs) > 200_000:
                 self._pairs.clear()
             self._pairs[pair] = self.ranks.get(self.tokens[left] + self.tokens[right])
         return self._pairs[pair]
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and the number of ids of each word."""
-        symbols: list[int] = []
+        symbols = array("l")
         starts = []
         for word in words:
             starts.append(len(symbols))
             symbols.extend(map(self.byte_ranks.__getitem__, word.encode("utf-8")))
             symbols.append(GONE)  # ends the word, as no pair reaches across it
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
+        after = array("l", range(1, len(symbols) + 1))
+        before = array("l", range(-1, len(symbols) - 1))
         places: dict[int, list[int]] = {}
         for at in range(len(symbols) - 1):
             if symbols[at] != GONE and symbols[at + 1] != GONE:

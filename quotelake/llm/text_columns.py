@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: The six ASCII white-space characters that separate words.
 SPACES = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
+#: Python functions see this many texts at a time.
+ROWS_AT_ONCE = 500
 
 
 def table(spark, tables_dir: str, name: str) -> DataFrame:
@@ -66,10 +68,12 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = new_step()
-        for batch in batches:
-            made = step(batch.column(column).to_pylist())
-            arrays = [batch.column(f.name) for f in passed] + [pa.array(made[n], types[n]) for n in names]
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in passed] + names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                made = step(batch.column(column).to_pylist())
+                arrays = [batch.column(f.name) for f in passed] + [pa.array(made[n], types[n]) for n in names]
+                yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in passed] + names)
 
     return docs.mapInArrow(run, schema)
 
@@ -86,4 +90,4 @@ class WordIds(dict):
 
 
 #: A task forgets its words and starts again beyond this number, which bounds its memory.
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 250_000
