@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.stored_tables import StoredTables
 from quotelake.operators.sizing import materialize
 
+ROWS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``a, b``).
@@ -20,18 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tables = StoredTables(edges.sparkSession, "components")
     edges = tables.keep(edges.filter("a != b").distinct())
     moves: list[DataFrame] = []
-    while not edges.isEmpty():
+    while left_over := edges.count():
+        tasks = 1 + left_over // ROWS_PER_TASK  # the graph shrinks, and so do its files
         order = F.lit(len(moves))
         both = edges.select("a", "b").union(edges.select("b", "a"))
         first = F.min(F.struct(F.xxhash64("b", order).alias("rank"), F.col("b").alias("node")))
         own = F.struct(F.xxhash64("a", order).alias("rank"), F.col("a").alias("node"))
         nearest = both.groupBy("a").agg(first.alias("first"))
-        move = tables.keep(nearest.select(F.col("a").alias("node"), F.least("first", own)["node"].alias("to")))
+        move = nearest.select(F.col("a").alias("node"), F.least("first", own)["node"].alias("to"))
+        move = tables.keep(move.coalesce(tasks))
         moves.append(move)
         left = move.select(F.col("node").alias("a"), F.col("to").alias("to_a"))
         right = move.select(F.col("node").alias("b"), F.col("to").alias("to_b"))
         moved = edges.join(left, "a").join(right, "b").filter("to_a != to_b")
-        edges = tables.keep(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
+        moved = moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct()
+        edges = tables.keep(moved.coalesce(tasks))
     if moves:
         found = moves.pop().withColumnRenamed("to", "component")
     else:
