@@ -39,6 +39,12 @@ RESPONSE_KEYS = {
 
 RESPONSE_TEXT_SCHEMA = StructType([StructField(key, StringType()) for key in RESPONSE_KEYS])
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# Epoch seconds of the first and the last second that a timestamp can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_ntz() -> Column:
     """The Unix epoch as a zone-less timestamp."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -52,15 +58,19 @@ def quote_fields_as_text(doc: Column | str) -> Column:
 def decimal_text_to_double(text: Column) -> Column:
     """A number's text (or a string holding a decimal number) as a double.
 
-    Anything that does not cast, and the non-finite values NaN and Infinity, gives NULL.
+    Any other text gives NULL, and so does a number too large for a double.
     """
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def epoch_text_to_seconds(text: Column) -> Column:
-    """Epoch-second text rounded to the nearest second, halves up, as a long."""
-    return text.try_cast("decimal(38,0)").try_cast("bigint")
+    """Epoch-second text rounded to the nearest second, halves up, as a long.
+
+    NULL when not numeric or outside the years 1 to 9999.
+    """
+    seconds = F.floor(text.try_cast("decimal(38,18)") + F.lit(0.5).cast("decimal(2,1)")).try_cast("bigint")
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def seconds_to_ntz(seconds: Column) -> Column:
@@ -81,9 +91,14 @@ def encode_quote(*cols: Column | str) -> Column:
 def parse_document(text: Column | str) -> Column:
     """Parse text as one JSON value without a schema; NULL when it does not parse.
 
-    Bare NaN, repeated object keys and truncated text do not parse.
+    Bare NaN, repeated object keys, truncated text and text after the value do not parse.
+    The parser alone would stop at the end of the first value. Only a single value parses
+    both as an element of an array and as a field of an object.
     """
-    return F.try_parse_json(text)
+    text = F.col(text) if isinstance(text, str) else text
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    return F.when(element.isNotNull(), F.try_variant_get(field, "$.value", "variant"))
 
 
 def is_json_object(variant: Column) -> Column:

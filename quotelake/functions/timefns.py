@@ -16,13 +16,11 @@ def trade_date(ts: Column | str) -> Column:
 
 
 def local_date(ts: Column | str) -> Column:
-    """Date through a local-zone timestamp, as the treechart computes it.
+    """The treechart's date of a zone-less timestamp, whatever the session time zone.
 
-    The zone-less value is read as local time and the date is taken in the same zone,
-    so the result equals the UTC date whatever the session time zone.
+    The value is never read as local time: some zones have skipped whole days.
     """
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return col.cast("timestamp").cast("date")
+    return trade_date(ts)
 
 
 def epoch_seconds_floor(ts: Column | str) -> Column:

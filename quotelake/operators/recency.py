@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.sizing import materialize
+
 KPI_COLUMNS = ("symbol", "current_price", "change_amount", "change_percent")
 
 # Newest first: these keys descending, NULLs last.
@@ -65,7 +67,8 @@ def rank_within_key(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(key).asc_nulls_first(), *order]
-    laid_out = (
+    # Stored once: range bounds come from a sample, so a second layout could differ.
+    laid_out = materialize(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())

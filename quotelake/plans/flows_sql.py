@@ -11,7 +11,7 @@ _GOLD_CANDLE_BODY = (
     f"SELECT {CANDLE_COLS} FROM ranked_candles WHERE rn <= 12"
     " ORDER BY symbol ASC NULLS LAST, candle_time ASC NULLS LAST"
 )
-_GOLD_TREE_BODY = "SELECT * FROM tree ORDER BY symbol"
+_GOLD_TREE_BODY = "SELECT * FROM spread WHERE symbol IS NOT NULL AND avg_price IS NOT NULL ORDER BY symbol"
 
 
 def _over_raw(raw_sql: str, body: str) -> str:

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
+#: A file stream skips files older than this, measured from the newest. A backfill or a
+#: copy that keeps file times brings old files, so no age is too old.
+ANY_AGE = "36500d"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -47,7 +51,7 @@ def stream_parquet(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if is_directory(spark, path):

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions.json_fields import parse_document
 from quotelake.operators import ingest
 from quotelake.streaming.archive import JSON_OPTIONS, LAKE_RECORD_SCHEMA
-from quotelake.streaming.files import overwrite_batch
+from quotelake.streaming.files import ANY_AGE, overwrite_batch
 
 LOAD_INTERVAL = "5 minutes"
 
@@ -96,7 +97,7 @@ def load_objects_stream(
 
 def stream_lake_log(spark: SparkSession, lake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the records appended to a JSON-lines lake."""
-    reader = spark.readStream.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS)
+    reader = spark.readStream.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.json(lake_dir)
@@ -104,7 +105,7 @@ def stream_lake_log(spark: SparkSession, lake_dir: str, max_files_per_trigger: i
 
 def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir: str) -> None:
     """Load one batch of lake records: every record becomes a raw row (versions kept)."""
-    parsed = records.withColumn("doc", F.try_parse_json("payload")).persist()
+    parsed = records.withColumn("doc", parse_document("payload")).persist()
     try:
         loadable = F.coalesce(ingest.is_json_object(F.col("doc")), F.lit(False))
         rows = parsed.where(loadable).select(
