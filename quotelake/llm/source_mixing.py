@@ -30,6 +30,8 @@ SEED = 20250602
 #: Draws are made on the driver, in a table of at most this many shards times sources.
 MOST_DRAWS = 200_000
 LEAST_SHARD_BLOCKS = 4096
+#: A task maps about this many slots to blocks.
+TASK_SLOTS = 100_000
 #: Documents of one source are laid out in groups of about this many.
 GROUP_ROWS = 50_000
 
@@ -152,7 +154,8 @@ def drawn_blocks(spark: SparkSession, plan: list[dict]) -> DataFrame:
     draws = [(s, i, first, n, plan[i]["blocks"]) for s, i, first, n in draw_shards([p["slots"] for p in plan])]
     table_ = spark.createDataFrame(draws, "shard long, source_no long, first long, slots long, blocks long")
     fields = "source_no long, block long, epoch long, shard long, slot long"
-    return table_.repartition("shard", "source_no").mapInPandas(_slots_to_blocks, fields)
+    tasks = max(1, min(len(draws), sum(p["slots"] for p in plan) // TASK_SLOTS))
+    return table_.repartition(tasks, "shard", "source_no").mapInPandas(_slots_to_blocks, fields)
 
 
 def _plan_table(spark: SparkSession, plan: list[dict]) -> DataFrame:
@@ -168,7 +171,8 @@ def taken_spans(placed: DataFrame, plan: list[dict]) -> DataFrame:
     end = F.col("start") + F.col("size")
     touched = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
     pieces = named.filter("size > 0").select("*", F.explode(touched).alias("block"))
-    return pieces.join(drawn_blocks(spark, plan), ["source_no", "block"]).select(
+    # Spark would guess the size of the slots from the few draws they come from, and broadcast them.
+    return pieces.join(drawn_blocks(spark, plan).hint("merge"), ["source_no", "block"]).select(
         "row",
         "text_key",
         "doc_id",
