@@ -41,6 +41,9 @@ RESPONSE_TEXT_SCHEMA = StructType([StructField(key, StringType()) for key in RES
 
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# From the end of the last match: everything but numbers, strings as a whole, then a number.
+UP_TO_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
 # Epoch seconds of the first and the last second that a timestamp can hold.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -101,19 +104,23 @@ def parse_document(text: Column | str) -> Column:
     return F.when(element.isNotNull(), F.try_variant_get(field, "$.value", "variant"))
 
 
-def is_json_object(variant: Column) -> Column:
-    """True when a parsed document is a JSON object."""
-    return F.schema_of_variant(variant).startswith("OBJECT<")
-
+def value_as_written(text: Column, doc: Column, key: str) -> Column:
+    """A top-level value of a parsed document: a string's content, a number as it is spelled.
 
-def document_text(variant: Column) -> Column:
-    """Compact JSON text of a parsed document."""
-    return F.to_json(variant)
+    ``doc`` is ``text`` parsed. Parsers respell numbers (1.0 becomes 1), so a number is read
+    from the text after all its numbers have been put in quotes. Objects, arrays and
+    booleans give their JSON text; a missing value or JSON null gives NULL.
+    """
+    parsed = F.try_variant_get(doc, f"$.{key}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
+    quoted = F.regexp_replace(text, UP_TO_NUMBER, '$1"$2"')
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(number, F.get_json_object(quoted, f"$.{key}")).otherwise(parsed)
 
 
-def utf8_text(binary: Column | str) -> Column:
-    """Decode message bytes as UTF-8, replacing invalid bytes with U+FFFD."""
-    return F.decode(binary, "UTF-8")
+def is_json_object(variant: Column) -> Column:
+    """True when a parsed document is a JSON object."""
+    return F.schema_of_variant(variant).startswith("OBJECT<")
 
 
 def is_valid_utf8(binary: Column | str) -> Column:

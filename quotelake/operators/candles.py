@@ -74,26 +74,6 @@ def daily_candles(silver: DataFrame) -> DataFrame:
     )
 
 
-def _day_window() -> Window:
-    return Window.partitionBy("symbol", "candle_time").orderBy("market_timestamp", "current_price")
-
-
-def day_first_price_window(silver: DataFrame) -> DataFrame:
-    """Per-row first price of the symbol's day with a window (the textbook form).
-
-    Puts a whole (symbol, day) group in one task; see ``day_first_price`` for the form
-    that combines before the shuffle.
-    """
-    w = _day_window()
-    return with_candle_time(silver).withColumn("candle_open", F.first_value("current_price").over(w))
-
-
-def day_last_price_window(silver: DataFrame) -> DataFrame:
-    """Per-row last price of the symbol's whole day with a window frame."""
-    w = _day_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return with_candle_time(silver).withColumn("candle_close", F.last_value("current_price").over(w))
-
-
 def candle_recency_rank(candles: DataFrame) -> DataFrame:
     """Number each symbol's candles from the newest date back, the NULL date first."""
     w = Window.partitionBy("symbol").orderBy(F.desc_nulls_first("candle_time"))

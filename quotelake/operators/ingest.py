@@ -3,9 +3,8 @@
 Producer: landed API responses for watchlist symbols become normalized, time-stamped
 quote messages. Consumer: topic messages are decoded, split into accepted and rejected,
 keyed per ticker and second, and reduced so that the last write of each key wins.
-All steps are row-local except the watchlist semi-join (broadcast only after its measured
-size is found to fit the broadcast threshold) and the last-write reduction, which aggregates with a struct max so
-each map task forwards one candidate per key.
+All steps are row-local except the watchlist semi-join and the last-write reduction, which
+aggregates with a struct max so each map task forwards one candidate per key.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from quotelake.functions.json_fields import (
     encode_quote,
     is_json_object,
     parse_document,
+    value_as_written,
 )
 from quotelake.functions.timefns import epoch_seconds_floor
-from quotelake.operators.sizing import join_measured
 
 DEFAULT_TOPIC = "stock-quotes"
 
@@ -45,9 +44,7 @@ def watchlist_filter(polls: DataFrame, watchlist: DataFrame, ticker_col: str = "
     """Keep polls whose ticker equals a watchlist symbol exactly (no trimming or folding)."""
     symbols = watchlist.select(F.col("symbol").alias("_symbol")).where(F.col("_symbol").isNotNull())
     # A semi-join needs no distinct: a symbol listed twice still keeps each poll once.
-    # The watchlist is materialized and counted first; it is broadcast only when that
-    # measured size fits the broadcast threshold, and joined by shuffle otherwise.
-    return join_measured(polls, symbols, polls[ticker_col] == F.col("_symbol"), "left_semi")
+    return polls.join(symbols, polls[ticker_col] == F.col("_symbol"), "left_semi")
 
 
 def non_empty_object(text: Column) -> Column:
@@ -91,15 +88,6 @@ def json_encode(quotes: DataFrame) -> DataFrame:
     return quotes.select("poll_id", encode_quote(*QUOTE_FIELDS).alias("value"))
 
 
-def quote_messages_out(quotes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Quotes as topic records: no key, UTF-8 JSON value, the given topic."""
-    return quotes.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(encode_quote(*QUOTE_FIELDS), "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-
-
 # ---------------------------------------------------------------- consumer
 
 
@@ -123,7 +111,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     text = message_text(F.col("value"))
     doc = F.when(F.is_valid_utf8(raw_text), parse_document(raw_text))
     return messages.select("*", text.alias("payload"), doc.alias("doc")).withColumn(
-        "ticker", F.try_variant_get(F.col("doc"), "$.ticker", "string")
+        "ticker", value_as_written(F.col("payload"), F.col("doc"), "ticker")
     )
 
 
@@ -163,7 +151,7 @@ def require_ticker(classified: DataFrame) -> DataFrame:
 
 def key_time(accepted: DataFrame) -> Column:
     """The document's timestamp as written, else the receive time in whole epoch seconds."""
-    written = F.try_variant_get(F.col("doc"), "$.timestamp", "string")
+    written = value_as_written(F.col("payload"), F.col("doc"), "timestamp")
     return F.coalesce(written, epoch_seconds_floor(F.col("timestamp")).cast("string"))
 
 
@@ -220,23 +208,6 @@ def parse_lake_bodies(objects: DataFrame) -> DataFrame:
     )
 
 
-def raw_documents(objects: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Lake objects as raw rows: data (compact JSON), source_key, loaded_at."""
-    parsed = parse_lake_bodies(objects).where("loadable")
-    stamp = F.current_timestamp() if loaded_at is None else loaded_at
-    return parsed.select(
-        F.to_json(F.col("doc")).alias("data"),
-        F.col("object_key").alias("source_key"),
-        stamp.alias("loaded_at"),
-        "last_modified",
-    )
-
-
-def unparseable_objects(objects: DataFrame) -> DataFrame:
-    """Lake objects with a .json key whose body is not a JSON object."""
-    return parse_lake_bodies(objects).where(~F.col("loadable")).select("object_key", "body", "last_modified")
-
-
 def dedup_raw_loads(raw: DataFrame) -> DataFrame:
     """Keep the latest load of each lake object; rows without a source_key are all kept."""
     keyed = (

@@ -13,6 +13,7 @@ from quotelake.operators.recency import rank_within_key
 from quotelake.operators.sizing import materialize
 
 DEFAULT_GAP_SECONDS = 30 * 60
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _count_if(cond) -> F.Column:
@@ -125,3 +126,22 @@ def quote_gaps(silver: DataFrame, min_gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     return pairs.select(
         "symbol", "gap_start", F.col("market_timestamp").alias("gap_end"), gap.alias("gap_seconds")
     ).where(F.col("gap_seconds") > F.lit(int(min_gap_seconds)))
+
+
+def lake_objects_per_symbol_day(objects: DataFrame, loads: DataFrame) -> DataFrame:
+    """Reconcile lake objects with the loader's log, per symbol and UTC day of writing.
+
+    A key counts as loaded if any attempt loaded it, and as reloaded if two or more did. Loaded
+    keys that the lake no longer holds count under a NULL day. Both sides are reduced to one row
+    per key before the join, so no symbol or day is a join key.
+    """
+    is_object = F.col("object_key").endswith(".json")
+    written = objects.where(is_object).groupBy("object_key").agg(F.max(F.unix_micros("last_modified")).alias("at"))
+    loaded = loads.where(is_object & F.col("loaded")).groupBy("object_key").agg(F.count("*").alias("times"))
+    day = F.date_from_unix_date(F.floor(F.col("at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    keys = written.withColumn("held", F.lit(1)).join(loaded, "object_key", "full")
+    return keys.groupBy(F.substring_index("object_key", "/", 1).alias("symbol"), day.alias("written_day")).agg(
+        F.count("held").alias("objects_written"),
+        F.count("times").alias("objects_loaded"),
+        _count_if(F.col("times") > 1).alias("objects_reloaded"),
+    )

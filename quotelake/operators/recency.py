@@ -47,12 +47,6 @@ def latest_per_symbol(silver: DataFrame) -> DataFrame:
     return chosen.select("symbol", *[F.col(f"q.{c}").alias(c) for c in silver.columns if c != "symbol"])
 
 
-def quote_recency_rank_window(silver: DataFrame) -> DataFrame:
-    """Textbook form: row_number over each symbol's quotes (one task per symbol)."""
-    w = Window.partitionBy("symbol").orderBy(*[F.desc_nulls_last(k) for k in RECENCY_KEYS])
-    return silver.withColumn("rn", F.row_number().over(w))
-
-
 def rank_within_key(
     df: DataFrame, key: str, order: list[Column], partitions: int | None = None
 ) -> DataFrame:

@@ -1,10 +1,7 @@
-"""Size-checked joins and the session's shared checkpoint folder.
+"""The session's shared checkpoint folder, and tables stored there for reuse.
 
-A side is broadcast only after it has been materialized and its size measured against
-the session's broadcast threshold; above it the join stays a shuffle join, where
-adaptive execution splits skewed partitions. Materializing uses a reliable checkpoint in
-the folder the cluster names in ``spark.checkpoint.dir``, which also cuts the lineage so
-the measured side is never computed twice.
+The cluster names the folder in ``spark.checkpoint.dir``. A reliable checkpoint in it cuts
+the lineage, so a table that several branches read is computed once.
 """
 
 from __future__ import annotations
@@ -12,10 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,48 +31,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/quotelake/{job}-{uuid.uuid4().hex}"
 
 
-def _field_width(dt: T.DataType) -> int:
-    if isinstance(dt, (T.StringType, T.BinaryType)):
-        return 48
-    if isinstance(dt, (T.DateType, T.IntegerType, T.FloatType)):
-        return 4
-    if isinstance(dt, T.StructType):
-        return sum(_field_width(f.dataType) for f in dt.fields)
-    if isinstance(dt, (T.ArrayType, T.MapType, T.VariantType)):
-        return 256
-    return 8
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A generous per-row size estimate from the schema."""
-    return 16 + sum(_field_width(f.dataType) for f in df.schema.fields)
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_BROADCAST_BYTES))
-    text = raw.strip().lower()
-    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def join_measured(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only when its measured size fits.
-
-    ``small`` is checkpointed and counted first, so the broadcast decision rests on its
-    actual row count, and beyond the threshold the join falls back to a shuffle join.
-    """
-    spark = big.sparkSession
-    small = materialize(small)
-    size = small.count() * estimated_row_bytes(small)
-    threshold = broadcast_threshold(spark)
-    side = F.broadcast(small) if 0 <= size <= threshold and threshold > 0 else small
-    return big.join(side, on, how)

@@ -122,12 +122,18 @@ def sort_symbols(df: DataFrame) -> DataFrame:
     return df.orderBy(F.asc_nulls_last("symbol"))
 
 
-def treechart_rows(prices: DataFrame, price_col: str = "current_price_dbl") -> DataFrame:
-    """Treechart rows, unordered, from one pass over the prices."""
-    daily = materialize(daily_moments(prices, price_col))
+def treechart_rows(prices: DataFrame, price_col: str = "current_price_dbl", store: bool = True) -> DataFrame:
+    """Treechart rows, unordered.
+
+    The daily moments are stored, so that one pass over the prices serves all branches. With
+    ``store=False`` nothing is computed before the result is read.
+    """
+    daily = daily_moments(prices, price_col)
+    if store:
+        daily = materialize(daily)
     return symbol_join(latest_day_means(daily), history_volatility(daily))
 
 
-def gold_treechart(silver: DataFrame) -> DataFrame:
+def gold_treechart(silver: DataFrame, store: bool = True) -> DataFrame:
     """Per symbol on the latest day: mean price that day, all-history volatility, sorted."""
-    return sort_symbols(treechart_rows(valid_price_filter(silver)))
+    return sort_symbols(treechart_rows(valid_price_filter(silver), store=store))

@@ -1,20 +1,22 @@
 """Whole flows: producer to gold, topic to gold, lake replays and streaming refreshes.
 
-Each flow wires the checkpointed streams of ``quotelake.streaming`` together in a fresh
-folder under the session's shared checkpoint folder, runs them until they have caught
-up with their input, publishes the five model layers over the resulting raw table and
-returns the flow's gold result.
+Each flow wires the checkpointed streams of ``quotelake.streaming`` together, runs them until
+they have caught up with their input, publishes the five model layers over the resulting
+raw table and returns the flow's gold result. ``work`` names the folder for the state, lake
+and raw table: a second call with the same folder takes only new input. Without it a flow
+uses a fresh folder under the session's shared checkpoint folder. With ``brokers`` the topic
+is a Kafka topic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.sizing import work_dir
+from quotelake.operators.sizing import materialize, work_dir
 from quotelake.plans import ingestion
 from quotelake.plans.models import LAYER_VIEWS, publish_layers
 from quotelake.sources import tables
-from quotelake.streaming import archive, loader, refresh, topic
+from quotelake.streaming import loader, refresh, topic
 from quotelake.streaming.files import run_to_completion, stream_parquet
 
 
@@ -22,43 +24,46 @@ def archive_and_load(spark: SparkSession, messages: DataFrame, work: str) -> Dat
     """Consumer then loader: topic records to the lake log to raw, last write per key.
 
     ``messages`` is a stream of topic records. Returns the raw table with one row per
-    object key (data, source_key, loaded_at).
+    object key (data, source_key, loaded_at), stored once for all layers.
     """
-    lake_dir = f"{work}/lake"
-    run_to_completion(
-        lambda: archive.archive_stream(messages, lake_dir, f"{work}/rejects", f"{work}/checkpoints/archive")
-    )
-    records = loader.stream_lake_log(spark, lake_dir)
+    ingestion.archive_messages(messages, work)
+    records = loader.stream_lake_log(spark, f"{work}/lake")
     run_to_completion(
         lambda: loader.load_log_stream(
             records, f"{work}/raw", f"{work}/failures", f"{work}/checkpoints/load", trigger={"availableNow": True}
         )
     )
-    return loader.latest_versions(spark, f"{work}/raw")
+    return materialize(loader.latest_versions(spark, f"{work}/raw"))
 
 
-def quotes_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quotes_end_to_end(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """Polls to topic to lake to raw to the five layers; returns the candlestick."""
-    work = work_dir(spark, "end-to-end")
-    ingestion.publish_polled_quotes(spark, tables_dir, topic_dir=f"{work}/topic")
-    messages = topic.subscribe(spark, path=f"{work}/topic")
+    work = work or work_dir(spark, "end-to-end")
+    ingestion.publish_polls(spark, tables_dir, work, brokers)
+    messages = topic.subscribe(spark, brokers=brokers, path=f"{work}/topic")
     raw = archive_and_load(spark, messages, work)
     publish_layers(spark, raw)
     return spark.table(LAYER_VIEWS["candlestick"])
 
 
-def topic_to_candlestick(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_to_candlestick(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """The quote topic through archiving, loading and the layers to the candlestick."""
-    work = work_dir(spark, "topic-to-gold")
-    messages = topic.subscribe(spark, path=tables.table_path(tables_dir, "quote_messages"))
-    raw = archive_and_load(spark, messages, work)
+    work = work or work_dir(spark, "topic-to-gold")
+    raw = archive_and_load(spark, ingestion.message_stream(spark, tables_dir, brokers), work)
     publish_layers(spark, raw)
     return spark.table(LAYER_VIEWS["candlestick"])
 
 
-def replay_lake_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the raw table from the whole lake, refresh the layers, return the treechart."""
-    work = work_dir(spark, "replay")
+def replay_lake_to_gold(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Rebuild the raw table from the whole lake, refresh the layers, return the treechart.
+
+    A second replay in the same ``work`` folder replaces the raw table of the first.
+    """
+    work = work or work_dir(spark, "replay")
     raw_dir = f"{work}/raw"
     # A replay replaces the raw table as a whole: one batch over every lake object.
     loader.load_objects_batch(tables.lake_objects(spark, tables_dir), 0, raw_dir, f"{work}/failures")

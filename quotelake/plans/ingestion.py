@@ -1,10 +1,11 @@
 """Ingest jobs over the quote tables: producer, topic, consumer, lake and loader.
 
 Each job takes a folder of quote tables and returns a DataFrame. The streaming jobs run
-their stream to completion over the whole input (``availableNow``) in a fresh folder
-under the session's shared checkpoint folder, then return a batch read of what the
-stream wrote. In production the same stream functions run with a processing-time
-trigger against Kafka and object storage.
+their stream to completion over the whole input (``availableNow``), then return a batch
+read of what the stream wrote. ``work`` names the folder for their state and output: a
+second call with the same folder resumes and takes only new input. Without it they use a
+fresh folder under the session's shared checkpoint folder. With ``brokers`` the topic is a
+Kafka topic.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.json_fields import QUOTE_FIELDS, encode_quote
-from quotelake.operators import ingest
+from quotelake.operators import ingest, quality
 from quotelake.operators.sizing import work_dir
+from quotelake.plans.models import publish_layers
 from quotelake.sources import tables
 from quotelake.streaming import archive, loader, topic
 from quotelake.streaming.files import run_to_completion, stream_parquet
@@ -47,36 +49,38 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.json_encode(normalize_response(spark, tables_dir))
 
 
-def producer_records(quotes: DataFrame, topic_name: str = topic.DEFAULT_TOPIC) -> DataFrame:
-    """Producer quotes as topic records for the file transport.
+def producer_records(values: DataFrame) -> DataFrame:
+    """Producer values as topic records for the file transport.
 
     The record time is the poll time, as a producer stamps a message when it sends it
     right after the poll, and the poll id is the producer's send sequence.
     """
-    with_value = quotes.select(
-        encode_quote(*QUOTE_FIELDS).alias("value"), "poll_id", F.col("polled_at")
-    )
-    return topic.messages(
-        with_value,
-        topic=topic_name,
-        timestamp=F.col("polled_at"),
-        partition=F.lit(0),
-        offset=F.col("poll_id"),
+    return topic.messages(values, timestamp=F.col("polled_at"), partition=F.lit(0), offset=F.col("poll_id"))
+
+
+def publish_polls(spark: SparkSession, tables_dir: str, work: str, brokers: str | None = None) -> None:
+    """Publish every listed, non-empty poll that this ``work`` folder has not sent yet.
+
+    Messages go to the brokers, or else to the file-transport topic ``{work}/topic``.
+    """
+    polls = stream_parquet(spark, tables.table_path(tables_dir, "quote_polls"))
+    quotes = ingest.polled_quotes(polls, tables.watchlist(spark, tables_dir), keep=("polled_at",))
+    values = quotes.select(encode_quote(*QUOTE_FIELDS).alias("value"), "poll_id", "polled_at")
+    run_to_completion(
+        lambda: topic.publish_stream(
+            values, f"{work}/checkpoints/publish", brokers=brokers, path=f"{work}/topic", records=producer_records
+        )
     )
 
 
-def publish_polled_quotes(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+def publish_polled_quotes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Producer job: publish every listed, non-empty poll as a quote message.
 
-    Messages go to ``topic_dir`` (a file-transport topic; a fresh one by default). The
-    result is the published quotes decoded back from the topic, keyed by poll id.
+    The result is the published quotes decoded back from the topic, keyed by poll id.
     """
-    topic_dir = topic_dir or f"{work_dir(spark, 'publish')}/topic"
-    quotes = ingest.polled_quotes(
-        tables.quote_polls(spark, tables_dir), tables.watchlist(spark, tables_dir), keep=("polled_at",)
-    )
-    topic.publish(producer_records(quotes), path=topic_dir)
-    sent = topic.read_topic(spark, topic_dir)
+    work = work or work_dir(spark, "publish")
+    publish_polls(spark, tables_dir, work)
+    sent = topic.read_topic(spark, f"{work}/topic")
     decoded = F.from_json(topic.decoded_value("value"), quote_value_schema())
     return sent.select(F.col("offset").alias("poll_id"), decoded.alias("q")).select(
         "poll_id", *[F.col(f"q.{name}").alias(name) for name in QUOTE_FIELDS]
@@ -95,15 +99,22 @@ def quote_value_schema():
 # ---------------------------------------------------------------- topic
 
 
-def _message_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
-    return topic.subscribe(spark, path=tables.table_path(tables_dir, "quote_messages"), max_per_trigger=max_per_trigger)
+def message_stream(
+    spark: SparkSession, tables_dir: str, brokers: str | None = None, max_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of the quote topic: of the brokers, or else of the ``quote_messages`` table."""
+    path = tables.table_path(tables_dir, "quote_messages")
+    return topic.subscribe(spark, brokers=brokers, path=path, max_per_trigger=max_per_trigger)
+
+
+def _decoded(stream: DataFrame) -> DataFrame:
+    return stream.select("topic", "partition", "offset", "timestamp", topic.decoded_value("value").alias("value"))
 
 
 def subscribe_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run a subscriber that copies decoded topic records to ``out_dir`` until caught up."""
-    decoded = stream.select("topic", "partition", "offset", "timestamp", topic.decoded_value("value").alias("value"))
     run_to_completion(
-        lambda: decoded.writeStream.format("parquet")
+        lambda: _decoded(stream).writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -117,10 +128,12 @@ def _one_per_message(df: DataFrame, *cols: str) -> DataFrame:
     return picked.select("topic", "partition", "offset", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
-def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_subscribe(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """Consume the whole topic from the earliest offset; one row per message."""
-    work = work_dir(spark, "subscribe")
-    subscribe_to_folder(_message_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    work = work or work_dir(spark, "subscribe")
+    subscribe_to_folder(message_stream(spark, tables_dir, brokers), f"{work}/out", f"{work}/checkpoint")
     return _one_per_message(spark.read.parquet(f"{work}/out"), "timestamp", "value")
 
 
@@ -128,10 +141,9 @@ def resume_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume, stop after the first micro-batch, restart from the checkpoint until caught up."""
     work = work_dir(spark, "resume")
     out, checkpoint = f"{work}/out", f"{work}/checkpoint"
-    stream = _message_stream(spark, tables_dir, max_per_trigger=1)
-    decoded = stream.select("topic", "partition", "offset", topic.decoded_value("value").alias("value"))
     first = (
-        decoded.writeStream.format("parquet")
+        _decoded(message_stream(spark, tables_dir, max_per_trigger=1))
+        .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime="1 second")
@@ -140,14 +152,14 @@ def resume_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     while first.lastProgress is None and first.isActive:
         first.awaitTermination(1)
     first.stop()
-    subscribe_to_folder(stream, out, checkpoint)
+    subscribe_to_folder(message_stream(spark, tables_dir), out, checkpoint)
     once = _one_per_message(spark.read.parquet(out), "value")
     return once.select("partition", "offset", "value")
 
 
-def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_publish(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Replay non-empty lake bodies onto the topic, one keyless message per object."""
-    work = work_dir(spark, "replay-topic")
+    work = work or work_dir(spark, "replay-topic")
     objects = stream_parquet(spark, tables.table_path(tables_dir, "lake_objects"))
     bodies = objects.where(F.col("body").isNotNull() & (F.col("body") != "")).select(
         F.encode("body", "UTF-8").alias("value")
@@ -174,10 +186,12 @@ def require_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.require_ticker(_classified(spark, tables_dir)).select("partition", "offset", "ticker", "payload")
 
 
-def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_rejects(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """The consumer's quarantine: every rejected message with its reason."""
-    work = work_dir(spark, "rejects")
-    _archive(spark, tables_dir, work)
+    work = work or work_dir(spark, "rejects")
+    archive_messages(message_stream(spark, tables_dir, brokers), work)
     return archive.read_rejects(spark, f"{work}/rejects")
 
 
@@ -194,17 +208,19 @@ def object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.select("partition", "offset", key.alias("object_key"))
 
 
-def _archive(spark: SparkSession, tables_dir: str, work: str) -> None:
-    stream = _message_stream(spark, tables_dir)
+def archive_messages(messages: DataFrame, work: str) -> None:
+    """Archive a stream of topic records to ``{work}/lake`` until caught up."""
     run_to_completion(
-        lambda: archive.archive_stream(stream, f"{work}/lake", f"{work}/rejects", f"{work}/checkpoint")
+        lambda: archive.archive_stream(messages, f"{work}/lake", f"{work}/rejects", f"{work}/checkpoints/archive")
     )
 
 
-def lake_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lake_write(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """Archive the topic; every accepted message appears once in the lake log."""
-    work = work_dir(spark, "lake")
-    _archive(spark, tables_dir, work)
+    work = work or work_dir(spark, "lake")
+    archive_messages(message_stream(spark, tables_dir, brokers), work)
     return archive.read_lake_log(spark, f"{work}/lake").select(*ingest.LAKE_COLUMNS)
 
 
@@ -215,10 +231,12 @@ def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("object_key", "partition", "offset", "payload")
 
 
-def archive_topic_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_topic_to_lake(
+    spark: SparkSession, tables_dir: str, work: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """The consumer job: archive the topic to the lake and read it back as objects."""
-    work = work_dir(spark, "archive")
-    _archive(spark, tables_dir, work)
+    work = work or work_dir(spark, "archive")
+    archive_messages(message_stream(spark, tables_dir, brokers), work)
     objects = archive.read_lake_objects(spark, f"{work}/lake")
     return objects.select("object_key", "symbol", "payload", "received_at", "partition", "offset")
 
@@ -239,15 +257,25 @@ def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader.read_raw(spark, f"{work}/raw").select("source_key", "data", "loaded_at")
 
 
-def load_lake_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled loader run until caught up, then once more to show nothing reloads."""
-    work = work_dir(spark, "loader")
-    raw_dir, failures_dir, checkpoint = f"{work}/raw", f"{work}/failures", f"{work}/checkpoint"
-    for _ in range(2):
-        objects = stream_parquet(spark, tables.table_path(tables_dir, "lake_objects"))
-        run_to_completion(
-            lambda: loader.load_objects_stream(
-                objects, raw_dir, failures_dir, checkpoint, trigger={"availableNow": True}
-            )
+def load_lake_to_raw(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The scheduled loader, run until it has loaded every object that is new to ``work``.
+
+    The model layers are published again over the raw table afterwards.
+    """
+    work = work or work_dir(spark, "loader")
+    objects = stream_parquet(spark, tables.table_path(tables_dir, "lake_objects"))
+    run_to_completion(
+        lambda: loader.load_objects_stream(
+            objects, f"{work}/raw", f"{work}/failures", f"{work}/checkpoints/load", trigger={"availableNow": True}
         )
-    return loader.read_raw(spark, raw_dir).select("source_key", "data", "last_modified")
+    )
+    raw = loader.read_raw(spark, f"{work}/raw")
+    publish_layers(spark, raw)
+    return raw.select("source_key", "data", "last_modified")
+
+
+def lake_objects_per_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects written to the lake against objects loaded, per symbol and day of writing."""
+    return quality.lake_objects_per_symbol_day(
+        tables.lake_objects(spark, tables_dir), tables.lake_loads(spark, tables_dir)
+    )

@@ -39,6 +39,22 @@ LAKE_SCAN = (
     " WHERE suffix(object_key, '.json')"
 )
 
+LAKE_OBJECTS_PER_SYMBOL_DAY = """
+WITH loaded AS (
+    SELECT object_key, count(*) AS times FROM lake_loads
+    WHERE loaded AND suffix(object_key, '.json') GROUP BY object_key
+),
+written AS (
+    SELECT object_key, CAST(make_timestamp(epoch_us(max(last_modified))) AS DATE) AS written_day FROM lake_objects
+    WHERE suffix(object_key, '.json') GROUP BY object_key
+)
+SELECT split_part(coalesce(w.object_key, l.object_key), '/', 1) AS symbol, w.written_day,
+       count(w.object_key) AS objects_written, count(l.object_key) AS objects_loaded,
+       count(*) FILTER (WHERE l.times > 1) AS objects_reloaded
+FROM written w FULL JOIN loaded l ON w.object_key = l.object_key
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "watchlist_filter": WATCHLIST_FILTER,
     "drop_empty_responses": DROP_EMPTY_RESPONSES,
@@ -46,4 +62,5 @@ REFERENCE_SQL = {
     "stamp_poll_time": STAMP_POLL_TIME,
     "publish_polled_quotes": PUBLISH_POLLED_QUOTES,
     "lake_scan": LAKE_SCAN,
+    "lake_objects_per_symbol_day": LAKE_OBJECTS_PER_SYMBOL_DAY,
 }

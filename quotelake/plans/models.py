@@ -281,7 +281,11 @@ def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
-    """Build the five layers from a raw table; each later layer reads the earlier by name."""
+    """Build the five layers from a raw table; each later layer reads the earlier by name.
+
+    A view computes its rows when it is read. Loaders publish again after each load, so that
+    the views list the new files of the raw table.
+    """
     bronze = layers.bronze_quotes(raw)
     bronze.createOrReplaceTempView(LAYER_VIEWS["bronze"])
     silver = layers.silver_quotes(spark.table(LAYER_VIEWS["bronze"]))
@@ -290,7 +294,7 @@ def publish_layers(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
     gold = {
         "kpi": recency.gold_kpi(from_silver),
         "candlestick": candles.gold_candlestick(from_silver),
-        "treechart": treechart.gold_treechart(from_silver),
+        "treechart": treechart.gold_treechart(from_silver, store=False),
     }
     for key, df in gold.items():
         df.createOrReplaceTempView(LAYER_VIEWS[key])

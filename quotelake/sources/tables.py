@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-QUOTE_TABLES = ("watchlist", "quote_polls", "quote_messages", "lake_objects", "raw_quotes")
+QUOTE_TABLES = ("watchlist", "quote_polls", "quote_messages", "lake_objects", "lake_loads", "raw_quotes")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -37,5 +37,9 @@ def lake_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lake_objects")
 
 
+def lake_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lake_loads")
+
+
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_quotes")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import ingest
-from quotelake.streaming.files import overwrite_batch
+from quotelake.streaming.files import not_written_before, overwrite_batch
 
 LAKE_RECORD_SCHEMA = T.StructType(
     [
@@ -53,7 +53,10 @@ def archive_batch(
     lake_dir: str,
     rejects_dir: str,
 ) -> None:
-    """Archive one micro-batch of topic records: rejects and lake records."""
+    """Archive one micro-batch of topic records: rejects and lake records.
+
+    Messages that an earlier stream archived to the same lake are not appended again.
+    """
     classified = ingest.classify_messages(batch).persist()
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select(
@@ -71,6 +74,7 @@ def archive_batch(
             "topic",
             F.col("ticker").alias("symbol"),
         )
+        records = not_written_before(records, lake_dir, LAKE_RECORD_SCHEMA, ("topic", "partition", "offset"), "json")
         spread = records.repartitionByRange("symbol", "partition", "offset")
         overwrite_batch(spread, lake_dir, batch_id, fmt="json", partition_by=("symbol",), options=JSON_OPTIONS)
     finally:
@@ -97,10 +101,13 @@ def archive_stream(
     )
 
 
-def _lake_files(spark: SparkSession, lake_dir: str) -> DataFrame:
-    # The record columns only; the folder names add symbol and batch_id, which the
-    # records already carry as ticker and need not be read.
-    return spark.read.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS).json(lake_dir).select(*LAKE_RECORD_SCHEMA.fieldNames())
+def _lake_files(spark: SparkSession, lake_dir: str, symbol: str | None = None) -> DataFrame:
+    # The records carry the symbol as ticker; the folder column only picks the folders to read.
+    with_folder = T.StructType([*LAKE_RECORD_SCHEMA.fields, T.StructField("symbol", T.StringType())])
+    files = spark.read.schema(with_folder).options(**JSON_OPTIONS).json(lake_dir)
+    if symbol is not None:
+        files = files.where(F.col("symbol") == symbol)
+    return files.select(*LAKE_RECORD_SCHEMA.fieldNames())
 
 
 def read_lake_log(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -123,9 +130,12 @@ def read_lake_log(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-def read_lake_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The lake as objects: one record per object key, the last write replacing earlier ones."""
-    records = _lake_files(spark, lake_dir).withColumnRenamed("ticker", "symbol")
+def read_lake_objects(spark: SparkSession, lake_dir: str, symbol: str | None = None) -> DataFrame:
+    """The lake as objects: one record per object key, the last write replacing earlier ones.
+
+    With ``symbol`` only the folders of that symbol are read.
+    """
+    records = _lake_files(spark, lake_dir, symbol).withColumnRenamed("ticker", "symbol")
     return ingest.last_write_wins(records)
 
 

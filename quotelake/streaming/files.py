@@ -2,8 +2,9 @@
 
 Every job reads its input with Spark's file stream source, whose checkpointed metadata
 log records which files were processed, and writes each micro-batch to a folder named
-after its batch id. A retried batch overwrites its own folder, so a restart after a lost
-executor or driver neither drops nor repeats rows.
+after its streaming query and batch id. A retried batch overwrites its own folder, so a
+restart after a lost executor or driver neither drops nor repeats rows. A query that starts
+over with a new checkpoint has a new id: it adds folders and replaces none.
 """
 
 from __future__ import annotations
@@ -11,9 +12,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-BATCH_COLUMN = "batch_id"
+#: Folder levels above the rows of a micro-batch.
+STREAM_COLUMN, BATCH_COLUMN = "stream", "batch_id"
+
+#: Stands for the query id in the folder of a batch written outside any stream.
+NO_STREAM = "none"
+
+#: A backlog is taken in micro-batches of about this many bytes of input files.
+BATCH_BYTES = 64 * 1024**3
 
 #: A file stream skips files older than this, measured from the newest. A backfill or a
 #: copy that keeps file times brings old files, so no age is too old.
@@ -33,9 +42,42 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+def stream_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose micro-batch runs now; it lasts as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or NO_STREAM
+
+
+def other_streams(spark: SparkSession, root: str) -> list[str]:
+    """Folders under ``root`` that hold the batches of other streaming queries."""
+    fs, hpath = _hadoop_path(spark, root)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    own = f"{STREAM_COLUMN}={stream_id(spark)}"
+    return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith(f"{STREAM_COLUMN}=") and n != own]
+
+
+def not_written_before(
+    batch: DataFrame, root: str, schema: StructType, keys: tuple[str, ...], fmt: str = "parquet"
+) -> DataFrame:
+    """Rows of a micro-batch whose ``keys`` no other stream has written under ``root``.
+
+    A stream's own checkpoint already keeps it from taking an input twice. Earlier output is
+    therefore read only after a stream started over with a new checkpoint.
+    """
+    folders = other_streams(batch.sparkSession, root)
+    if not folders:
+        return batch
+    written = batch.sparkSession.read.schema(schema).format(fmt).load(folders).select(*keys)
+    same = [batch[k].eqNullSafe(written[k]) for k in keys]
+    return batch.join(written, same, "left_anti")
+
+
+def limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Cap a file stream's micro-batches by number of files, or else by size."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def stream_parquet(
@@ -51,9 +93,7 @@ def stream_parquet(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = limited(spark.readStream.schema(schema).option("maxFileAge", ANY_AGE), max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -70,18 +110,18 @@ def overwrite_batch(
 ) -> None:
     """Write one micro-batch under ``root`` so that a retry replaces, never duplicates, it.
 
-    Rows land in ``{root}/batch_id={batch_id}/{partition_by...}``. The batch folder
+    Rows land in ``{root}/stream={id}/batch_id={batch_id}/{partition_by...}``. The batch folder
     belongs to this batch alone, so a plain overwrite of it makes a retried batch
     replace its own output; inside it, ``partition_by`` folders are written directly,
     with none of the per-folder staging and renaming of a dynamic partition overwrite.
-    Readers of ``root`` see ``batch_id`` and the ``partition_by`` columns as partitions.
+    Readers of ``root`` see all folder levels as partition columns.
     """
     (
         df.write.mode("overwrite")
         .partitionBy(*partition_by)
         .format(fmt)
         .options(**(options or {}))
-        .save(f"{root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+        .save(f"{root.rstrip('/')}/{STREAM_COLUMN}={stream_id(df.sparkSession)}/{BATCH_COLUMN}={int(batch_id)}")
     )
 
 

@@ -7,8 +7,9 @@ trigger fires every five minutes; Spark runs one batch at a time and does not re
 intervals it missed while a batch was running or the loader was down.
 
 A batch parses each object once: JSON objects become raw rows, everything else is
-written to a failures table for inspection. Both writes are keyed by batch id, so a
-retried batch replaces its own output.
+written to a failures table for inspection. Both writes are keyed by stream and batch id,
+so a retried batch replaces its own output. A loader that starts over with a new
+checkpoint skips what an earlier one has loaded.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from quotelake.functions.json_fields import parse_document
 from quotelake.operators import ingest
 from quotelake.streaming.archive import JSON_OPTIONS, LAKE_RECORD_SCHEMA
-from quotelake.streaming.files import ANY_AGE, overwrite_batch
+from quotelake.streaming.files import ANY_AGE, limited, not_written_before, overwrite_batch
 
 LOAD_INTERVAL = "5 minutes"
 
@@ -68,6 +69,7 @@ def load_objects_batch(
             stamp.alias("loaded_at"),
             "last_modified",
         )
+        rows = not_written_before(rows, raw_dir, RAW_SCHEMA, ("source_key", "last_modified"))
         overwrite_batch(rows, raw_dir, batch_id)
         failures = parsed.where(~F.col("loadable")).select("object_key", "body", "last_modified")
         overwrite_batch(failures, failures_dir, batch_id)
@@ -98,9 +100,7 @@ def load_objects_stream(
 def stream_lake_log(spark: SparkSession, lake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the records appended to a JSON-lines lake."""
     reader = spark.readStream.schema(LAKE_RECORD_SCHEMA).options(**JSON_OPTIONS).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.json(lake_dir)
+    return limited(reader, max_files_per_trigger).json(lake_dir)
 
 
 def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir: str) -> None:
@@ -116,6 +116,7 @@ def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir
             "partition",
             "offset",
         )
+        rows = not_written_before(rows, raw_dir, RAW_LOG_SCHEMA, ("source_key", "received_at", "partition", "offset"))
         overwrite_batch(rows, raw_dir, batch_id)
         failures = parsed.where(~loadable).select(
             "object_key", F.col("payload").alias("body"), F.col("received_at").alias("last_modified")

@@ -105,4 +105,4 @@ def intraday_bar_stream(
 
 def read_bars(spark: SparkSession, bars_dir: str) -> DataFrame:
     """The current bars: every partial in the log merged."""
-    return merge_bars(spark.read.parquet(bars_dir).drop("batch_id"))
+    return merge_bars(spark.read.parquet(bars_dir))

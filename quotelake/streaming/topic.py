@@ -9,11 +9,13 @@ keep their position in the query checkpoint and cap a backlog per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.streaming.files import overwrite_batch, stream_parquet
+from quotelake.streaming.files import other_streams, overwrite_batch, stream_parquet
 
 DEFAULT_TOPIC = "stock-quotes"
 
@@ -68,6 +70,7 @@ def messages(
     *,
     topic: str = DEFAULT_TOPIC,
     batch_id: int = 0,
+    first_offset: int = 0,
     timestamp: Column | None = None,
     partition: Column | None = None,
     offset: Column | None = None,
@@ -77,8 +80,9 @@ def messages(
     When the caller does not supply them, ``partition`` is the writing task and
     ``offset`` is the batch number followed by the row's position in that task, so
     positions are unique and rise with each batch, and ``timestamp`` is the append time.
+    ``first_offset`` is added to every offset.
     """
-    position = F.lit(int(batch_id)).cast("long") * F.lit(1 << _ROW_BITS) + (
+    position = F.lit(first_offset + (int(batch_id) << _ROW_BITS)).cast("long") + (
         F.monotonically_increasing_id() % F.lit(1 << _ROW_BITS)
     )
     return values.select(
@@ -120,6 +124,15 @@ def publish(
     overwrite_batch(records.select(*MESSAGE_COLUMNS), path, batch_id)
 
 
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset after everything that other streams published to a file-transport topic."""
+    folders = other_streams(spark, path)
+    if not folders:
+        return 0
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(*folders).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_stream(
     values: DataFrame,
     checkpoint: str,
@@ -128,11 +141,14 @@ def publish_stream(
     brokers: str | None = None,
     path: str | None = None,
     trigger: dict | None = None,
+    records: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Start a checkpointed stream that publishes a streaming ``value`` column.
 
     The checkpoint records which input was sent, so a restarted stream sends nothing
-    twice. Returns the started query.
+    twice. In the file transport ``records`` may turn a batch into topic records; by default
+    they get the next free offsets, for which one stream at a time may publish. Returns the
+    started query.
     """
     trigger = trigger or {"availableNow": True}
     if brokers:
@@ -147,7 +163,12 @@ def publish_stream(
             raise ValueError("either brokers or a file-transport path is required")
 
         def send(batch: DataFrame, batch_id: int) -> None:
-            publish(messages(batch, topic=topic, batch_id=batch_id), topic=topic, path=path, batch_id=batch_id)
+            if records:
+                made = records(batch)
+            else:
+                start = next_offset(batch.sparkSession, path)
+                made = messages(batch, topic=topic, batch_id=batch_id, first_offset=start)
+            publish(made, topic=topic, path=path, batch_id=batch_id)
 
         writer = values.writeStream.foreachBatch(send)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

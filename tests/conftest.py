@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("watchlist", "quote_polls", "quote_messages", "lake_objects", "raw_quotes")
+TABLES = ("watchlist", "quote_polls", "quote_messages", "lake_objects", "lake_loads", "raw_quotes")
 
 
 def data_root() -> str:

@@ -13,6 +13,7 @@ import json
 from pyspark.sql import functions as F
 
 from quotelake.operators.sizing import work_dir
+from quotelake.plans import flows, ingestion
 from quotelake.streaming import archive, loader, refresh, topic
 from quotelake.streaming.files import run_to_completion, stream_parquet
 from tests.compare import diff_rows
@@ -154,3 +155,88 @@ def test_silver_refresh_restart_appends_each_raw_row_once(spark):
     expected = [("AAA", 10.0, 11.0), ("BBB", 3.456, 4.46), ("BBB", 3.456, 4.46), ("CCC", 7.25, 8.25)]
     assert not diff_rows([tuple(r) for r in stored.collect()], expected)
     assert stored.where(F.col("symbol").isNull()).count() == 0
+
+
+def _offsets(spark, lake):
+    files = spark.read.schema(archive.LAKE_RECORD_SCHEMA).json(lake)
+    return sorted(r[0] for r in files.select("offset").collect())
+
+
+def test_a_new_checkpoint_keeps_the_lake_and_repeats_nothing(spark):
+    work = work_dir(spark, "test-new-checkpoint")
+    topic_dir, lake, raw = f"{work}/topic", f"{work}/lake", f"{work}/raw"
+
+    def run(checkpoint):
+        stream = topic.subscribe(spark, path=topic_dir)
+        run_to_completion(lambda: archive.archive_stream(stream, lake, f"{work}/rejects", f"{work}/{checkpoint}"))
+        log = loader.stream_lake_log(spark, lake)
+        run_to_completion(
+            lambda: loader.load_log_stream(
+                log, raw, f"{work}/failures", f"{work}/{checkpoint}-load", trigger={"availableNow": True}
+            )
+        )
+
+    _append(spark, [_message(_quote(t, 1.0, 9).encode(), i, i) for i, t in enumerate("AB")], topic.MESSAGE_SCHEMA, topic_dir)
+    run("first")
+    _append(spark, [_message(_quote("C", 2.0, 9).encode(), 2, 2)], topic.MESSAGE_SCHEMA, topic_dir)
+    run("second")
+    assert _offsets(spark, lake) == [0, 1, 2]
+    assert sorted(r[0] for r in spark.read.parquet(raw).select("offset").collect()) == [0, 1, 2]
+    one = archive.read_lake_objects(spark, lake, symbol="C")
+    assert [r["object_key"] for r in one.collect()] == ["C/C_9.json"]
+    assert "PartitionFilters: [isnotnull(symbol" in one._jdf.queryExecution().toString()
+
+
+def test_publishers_with_own_checkpoints_share_a_topic(spark):
+    work = work_dir(spark, "test-publishers")
+    bodies = f"{work}/bodies"
+    _append(spark, [(b"one",), (b"two",)], "value binary", bodies)
+    for checkpoint in ("first", "second"):
+        values = stream_parquet(spark, bodies)
+        run_to_completion(lambda: topic.publish_stream(values, f"{work}/{checkpoint}", path=f"{work}/topic"))
+    sent = topic.read_topic(spark, f"{work}/topic").collect()
+    assert len({(r["partition"], r["offset"]) for r in sent}) == len(sent) == 4
+
+
+def test_the_whole_flow_resumes_in_its_work_folder(spark):
+    tables, work = work_dir(spark, "test-tables"), work_dir(spark, "test-flow")
+    _append(spark, [("AAA",)], "symbol string", f"{tables}/watchlist.parquet")
+
+    def poll(poll_id, price, day):
+        row = (poll_id, "AAA", json.dumps({"c": price, "h": price, "l": price, "o": price}), T0 + dt.timedelta(days=day))
+        _append(spark, [row], "poll_id long, ticker string, response string, polled_at timestamp", f"{tables}/quote_polls.parquet")
+
+    def closes():
+        return [(r["candle_time"].day, r["candle_close"]) for r in flows.quotes_end_to_end(spark, tables, work).collect()]
+
+    poll(1, 10.0, 0)
+    assert closes() == [(2, 10.0)]
+    assert closes() == [(2, 10.0)]
+    poll(2, 11.0, 1)
+    assert closes() == [(2, 10.0), (3, 11.0)]
+    assert _offsets(spark, f"{work}/lake") == [1, 2]
+    assert spark.table("silver_clean_stock").count() == 2
+    assert spark.table("gold_treechart").count() == 1
+
+
+def test_the_loader_refreshes_the_layers(spark):
+    tables, work = work_dir(spark, "test-tables"), work_dir(spark, "test-load")
+    for n in (1, 2):
+        row = (f"AAA/AAA_{n}.json", _quote("AAA", 10.0, n), T0, 10)
+        _append(spark, [row], OBJECT_SCHEMA, f"{tables}/lake_objects.parquet")
+        assert ingestion.load_lake_to_raw(spark, tables, work).count() == n
+        assert spark.table("bronze_stg_stock_quotes").count() == n
+
+
+def test_objects_never_loaded_loaded_twice_and_deleted(spark):
+    tables = work_dir(spark, "test-tables")
+    late = dt.datetime(2025, 6, 2, 23, 59, 59)
+    objects = [("A/A_1.json", "{}", T0, 2), ("A/A_2.json", "{}", late, 2), ("B/B_1.json", "{}", T0, 2), ("A/", "", T0, 0)]
+    loads = [("A/A_1.json", True), ("A/A_1.json", True), ("A/A_2.json", False), ("A/A_2.json", True)]
+    loads += [("B/B_1.json", False), ("C/C_1.json", True), ("A/", True)]
+    _append(spark, objects, OBJECT_SCHEMA, f"{tables}/lake_objects.parquet")
+    _append(spark, loads, "object_key string, loaded boolean", f"{tables}/lake_loads.parquet")
+    day = dt.date(2025, 6, 2)
+    expected = [("A", day, 2, 2, 1), ("B", day, 1, 0, 0), ("C", None, 0, 1, 0)]
+    found = ingestion.lake_objects_per_symbol_day(spark, tables)
+    assert not diff_rows([tuple(r) for r in found.collect()], expected)

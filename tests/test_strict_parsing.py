@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_fields import decimal_text_to_double, epoch_text_to_ntz, parse_document
+from quotelake.functions.json_fields import decimal_text_to_double, epoch_text_to_ntz, parse_document, value_as_written
 from quotelake.functions.timefns import local_date
 
 
@@ -39,3 +39,12 @@ def test_local_date_on_a_day_that_a_zone_skipped(spark, zone):
         assert found == ["2011-12-30"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbers_keep_their_spelling(spark):
+    written = ["1749000000.0", "1.749e9", "-0.50", "17", "1E+3"]
+    texts = [f'{{"note":"\\"timestamp\\": 5, [6", "a":[1,{{"timestamp":2}}],"timestamp" : {n}}}' for n in written]
+    texts += ['{"timestamp":"1.0"}', '{"timestamp":null}', '{"other":1.0}', '{"timestamp":{"b":1}}']
+    texts.append('{"note":"' + "x\\n" * 100_000 + '","timestamp":2.50}')
+    found = results(spark, texts, lambda x: value_as_written(x, parse_document(x), "timestamp"))
+    assert found == [*written, "1.0", None, None, '{"b":1}', "2.50"]
