@@ -18,12 +18,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.llm.character_models import CharacterModels
-from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, held_out, map_texts, table
+from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, first_of_each, held_out, map_texts, table
 
 FIT_DOCS = 1000  # per language
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -63,14 +63,16 @@ class LanguageModel:
 
 def labelled_words(docs: DataFrame) -> DataFrame:
     """Word counts of the documents used for fitting: ``lang, kept_back, word, n``."""
-    spread = F.xxhash64(F.col("doc_id"))
-    first = Window.partitionBy("lang").orderBy("spread", "doc_id")
-    chosen = (
-        docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang", "text", spread.alias("spread"))
-        .withColumn("place", F.row_number().over(first))
-        .filter(F.col("place") <= FIT_DOCS)
+    order = ["spread", "doc_id"]
+    labelled = docs.filter(~held_out() & F.col("lang").isNotNull()).select(
+        "doc_id", "lang", "text", F.xxhash64("doc_id").alias("spread")
     )
+    # Ids alone tell where the sample of a language ends, so that no other texts are shuffled.
+    # There is one end per language, and the driver's model holds every language anyway.
+    ids = first_of_each(labelled.drop("text"), "lang", order, FIT_DOCS)
+    ends = ids.groupBy("lang").agg(F.max("spread").alias("end"))
+    near = labelled.join(F.broadcast(ends), "lang").filter("spread <= end").drop("end")
+    chosen = first_of_each(near, "lang", order, FIT_DOCS)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     return (
         chosen.select("lang", (F.col("place") % 5 == 0).alias("kept_back"), words.alias("word"))

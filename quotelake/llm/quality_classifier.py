@@ -13,12 +13,12 @@ is scored as one passage without words. Without labels every score is 0.5.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.llm.attention_model import AttentionModel
-from quotelake.llm.text_columns import held_out, map_texts, table, text_of
+from quotelake.llm.text_columns import first_of_each, held_out, map_texts, table, text_of
 
 FIT_DOCS = 2000  # per label
 PASSAGE_WORDS = 128
@@ -68,8 +68,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
     )
-    first = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= FIT_DOCS)
+    chosen = first_of_each(known, "quality", [F.xxhash64("doc_id"), "doc_id"], FIT_DOCS)
     totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     # At most FIT_DOCS ids per label: small enough to send to every executor.
     texts = docs.select("doc_id", text_of("text").alias("text"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +16,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 #: Python functions see this many texts at a time.
 ROWS_AT_ONCE = 500
+GROUP_PARTS = 256
 
 
 def table(spark, tables_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2, F.lit(False))
 
 
+def first_of_each(rows: DataFrame, group: str, order: list[Column | str], most: int) -> DataFrame:
+    """The first ``most`` rows of each group, numbered from 1 in ``place``.
+
+    Each group is cut down in ``GROUP_PARTS`` parts first. One task then numbers a bounded
+    number of rows, however many the group has.
+    """
+    part = F.pmod(F.xxhash64(*order), F.lit(GROUP_PARTS))
+    in_part = Window.partitionBy(group, "part").orderBy(*order)
+    few = rows.withColumn("part", part).withColumn("place", F.row_number().over(in_part)).filter(F.col("place") <= most)
+    whole = Window.partitionBy(group).orderBy(*order)
+    return few.drop("part").withColumn("place", F.row_number().over(whole)).filter(F.col("place") <= most)
+
+
 def map_texts(
     docs: DataFrame,
     new_step: Callable[[], Callable[[list], dict[str, object]]],

@@ -7,6 +7,7 @@ import pytest
 
 from quotelake.llm import language_id, license_scan, quality_classifier, quality_rules, source_mixing, url_filter
 from quotelake.llm.license_templates import TEMPLATES
+from quotelake.llm.text_columns import first_of_each
 
 # Made-up texts: odd spaces, repeats, symbols, duplicate lines, NULL, empty and very long.
 ROWS = [
@@ -117,3 +118,11 @@ def test_empty_tables(spark, documents):
     nothing = documents(ROWS).limit(0)
     for function in (quality_rules.rule_ledger, license_scan.scan_licenses, source_mixing.mixed_words, source_mixing.mixed_documents):
         assert function(nothing).count() == 0
+
+
+def test_first_rows_of_each_group(spark):
+    rows = [(i % 3 // 2, i * 7919 % 1000) for i in range(1000)] + [(None, 5), (None, 5)]
+    found = first_of_each(spark.createDataFrame(rows, "kind int, x int"), "kind", ["x"], 10).collect()
+    for kind in (0, 1, None):
+        smallest = sorted(x for k, x in rows if k == kind)[:10]
+        assert sorted((r["place"], r["x"]) for r in found if r["kind"] == kind) == list(enumerate(smallest, 1))
