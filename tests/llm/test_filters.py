@@ -65,6 +65,26 @@ def test_url_rules(spark):
     assert found[5][2] is None
 
 
+def test_urls_without_a_rule_are_judged_by_their_look(spark):
+    """All decided .com URLs are blocked and all decided .org URLs allowed, which says nothing of the others."""
+    rng = random.Random(4)
+
+    def word():
+        return "".join(rng.choice("aeionrst") for _ in range(rng.randint(4, 9)))
+
+    def tracker(suffix):
+        return f"http://{word()}.example.{suffix}/{rng.randrange(10**14, 10**15)}?a={rng.randrange(10**6)}&b=1&c=2"
+
+    decided = [f"http://{word()}.example.{place}/{word()}" for place in ["net/en", "com/de", "org/fr"] for _ in range(150)]
+    decided += [tracker("net") for _ in range(150)]
+    plain = [f"http://{word()}.example.com/en/{word()}" for _ in range(100)]
+    odd = [tracker(suffix) for suffix in ["com", "org"] for _ in range(50)]
+    pages = spark.createDataFrame([(url,) for url in decided + plain + odd], "url string")
+    found = {r["url"]: r["verdict"] for r in url_filter.judge(pages).collect()}
+    assert {found[url] for url in plain} == {"allow"}
+    assert {found[url] for url in odd} == {"block"}
+
+
 @pytest.fixture
 def labelled(spark):
     """Made-up documents in two languages of distinct letters."""
