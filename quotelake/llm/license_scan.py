@@ -6,11 +6,13 @@ as long as the template meets it in some band with probability ``1 - (1 - s) **
 for a Jaccard similarity ``s``: windows start often enough that a notice with 75% of its
 shingles intact has ``s`` of about 0.5 or more in its best window, so 16 bands miss it less
 than once in 60,000. Retrieved templates are verified by exact shingle containment.
+A template of fewer than five words is one shingle of its own length: it is found where the
+text has the same words in a row.
 
 A band can only meet where the text holds the template's minimal shingle itself. Texts
 without any of these shingles therefore skip the windows, with no change in the result.
 
-One row per document. A NULL, empty or short text has no licences. Repeated rows are
+One row per document. A NULL or empty text has no licences. Repeated rows are
 scanned one by one.
 """
 
@@ -31,7 +33,8 @@ NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 
 def _shingles(df: DataFrame, text: Column, *kept: str) -> DataFrame:
     words = df.select(*kept, split_words(F.lower(text), NOT_IN_WORDS).alias("_words"))
-    return words.select(*kept, shingle_hashes("_words").alias("shingles"))
+    line = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
+    return words.select(*kept, shingle_hashes("_words").alias("shingles"), line.alias("line"))
 
 
 def _signature(shingles: Column) -> Column:
@@ -40,9 +43,12 @@ def _signature(shingles: Column) -> Column:
 
 
 def signed_templates(spark: SparkSession, templates: list[tuple[str, str]]) -> list:
-    """The templates' shingles, band signatures and each band's minimal shingle."""
+    """The templates' words, shingles, band signatures and each band's minimal shingle.
+
+    Templates of fewer than five words have their words only.
+    """
     rows = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(templates)], "id int, license string, text string")
-    shingled = _shingles(rows, F.col("text"), "id", "license").filter(F.size("shingles") > 0)
+    shingled = _shingles(rows, F.col("text"), "id", "license").filter(F.trim("line") != "")
     least = [
         F.array_min(F.transform("shingles", lambda s: F.struct(F.xxhash64(s, F.lit(b)).alias("h"), s.alias("s"))))["s"]
         for b in range(BANDS)
@@ -50,9 +56,10 @@ def signed_templates(spark: SparkSession, templates: list[tuple[str, str]]) -> l
     return shingled.select(
         "id",
         "license",
+        "line",
         F.array_distinct("shingles").alias("shingles"),
         _signature(F.col("shingles")).alias("bands"),
-        F.array_distinct(F.array(*least)).alias("minimal"),
+        F.array_compact(F.array_distinct(F.array(*least))).alias("minimal"),
     ).collect()
 
 
@@ -90,10 +97,14 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
         held = 100 * F.size(F.array_intersect(wanted, F.col("shingles"))) >= CONTAINMENT * len(template["shingles"])
         return F.when(_retrieved(template) & held, F.lit(template["license"]))
 
+    long = [found(t) for t in signed if t["shingles"]]
+    short = [F.when(F.contains("line", F.lit(t["line"])), F.lit(t["license"])) for t in signed if not t["shingles"]]
     none = F.array().cast("array<string>")
-    matches = F.array_sort(F.array_distinct(F.array_compact(F.array(*[found(t) for t in signed])))) if signed else none
-    any_minimal = F.arrays_overlap("shingles", _longs(minimal)) if signed else F.lit(False)
-    return shingled.select("doc_id", F.when(any_minimal, matches).otherwise(none).alias("licenses"))
+    matches = F.array(*short).cast("array<string>")
+    if long:
+        any_minimal = F.arrays_overlap("shingles", _longs(minimal))
+        matches = F.concat(matches, F.when(any_minimal, F.array(*long)).otherwise(none))
+    return shingled.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(matches))).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

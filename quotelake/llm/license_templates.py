@@ -1,4 +1,7 @@
-"""Public licence notices that the licence scan looks for, by SPDX identifier."""
+"""Licence notices that the licence scan looks for, by SPDX identifier.
+
+A notice without an identifier of its own has one that starts with ``LicenseRef-``.
+"""
 
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -16,6 +19,7 @@ TEMPLATES = [
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     (
         "MIT",

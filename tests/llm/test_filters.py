@@ -54,6 +54,15 @@ def test_license_notices(spark, documents):
     assert found[2] == found[3] == found[5] == []
 
 
+def test_short_license_notices(documents):
+    texts = ["One line.\nAll rights reserved.\nAnother.", "ALL RIGHTS  RESERVED", "All rights are reserved.", "Overall rights reserved", "all rights"]
+    found = license_scan.scan_licenses(documents([(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert {r["doc_id"] for r in found if r["licenses"] == ["LicenseRef-All-Rights-Reserved"]} == {0, 1}
+    assert all(r["licenses"] == [] for r in found if r["doc_id"] > 1)
+    alone = license_scan.scan_licenses(documents([(1, "In the public domain!", "a")]), [("X", "Public domain")])
+    assert alone.first()["licenses"] == ["X"]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x?y", "http://example.net/de/", "https://x.org/fr/#a", "no url", None, "http://notexample.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
