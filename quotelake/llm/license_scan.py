@@ -9,6 +9,10 @@ than once in 60,000. Retrieved templates are verified by exact shingle containme
 A template of fewer than five words is one shingle of its own length: it is found where the
 text has the same words in a row.
 
+Licences whose names differ by one word or number are told apart by exact names: where the
+text has words such as "under" or "terms of", or a heading, the name that follows is read. A template that
+other licences share counts only where none of them is found.
+
 A band can only meet where the text holds the template's minimal shingle itself. Texts
 without any of these shingles therefore skip the windows, with no change in the result.
 
@@ -23,12 +27,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.license_templates import TEMPLATES
+from quotelake.llm.license_templates import BEFORE_NAME, NAMES, TEMPLATES, UNLESS
 from quotelake.llm.text_columns import shingle_hashes, split_words, table, text_of
 
 BANDS = 16
 CONTAINMENT = 75  # per cent of a template's shingles
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
+NAME_WORDS = 24  # read after words that come before a name
 
 
 def _shingles(df: DataFrame, text: Column, *kept: str) -> DataFrame:
@@ -86,25 +91,48 @@ def _retrieved(template) -> Column:
     return F.when(possible, F.exists(starts, meets)).otherwise(False)
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def _notice(license: str, unless: list[str]) -> Column:
+    others = F.array(*[F.lit(other) for other in unless]).cast("array<string>")
+    return F.struct(F.lit(license).alias("license"), others.alias("unless"))
+
+
+def _named(names: dict[str, str]) -> Column:
+    """The notices that name a licence, from the words in ``after``."""
+    start = r"(?:\|| or| and)(?: either)?(?: of)?(?: the| an?)? "
+    patterns = {license: F.lit(f"{start}(?:{name})(?= )") for license, name in names.items()}
+    return F.array(*[F.when(F.rlike("after", pattern), _notice(license, [])) for license, pattern in patterns.items()])
+
+
+def scan_licenses(
+    docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, names: dict[str, str] = NAMES
+) -> DataFrame:
     """Per document: the sorted licences of the notices found in its whole text."""
     signed = signed_templates(docs.sparkSession, templates)
+    after = F.regexp_extract_all("line", F.lit(f"(?:{BEFORE_NAME})(?=((?: [^ ]+){{1,{NAME_WORDS}}}))"), F.lit(1))
     shingled = _shingles(docs, text_of("text"), "doc_id")
+    shingled = shingled.withColumn("after", F.concat(F.lit("|"), F.array_join(after, " |"), F.lit(" ")))
     minimal = sorted({s for t in signed for s in t["minimal"]})
 
+    def notice(template) -> Column:
+        return _notice(template["license"], UNLESS.get(templates[template["id"]][1], []))
+
     def found(template) -> Column:
         wanted = _longs(template["shingles"])
         held = 100 * F.size(F.array_intersect(wanted, F.col("shingles"))) >= CONTAINMENT * len(template["shingles"])
-        return F.when(_retrieved(template) & held, F.lit(template["license"]))
+        return F.when(_retrieved(template) & held, notice(template))
 
     long = [found(t) for t in signed if t["shingles"]]
-    short = [F.when(F.contains("line", F.lit(t["line"])), F.lit(t["license"])) for t in signed if not t["shingles"]]
-    none = F.array().cast("array<string>")
-    matches = F.array(*short).cast("array<string>")
+    short = [F.when(F.contains("line", F.lit(t["line"])), notice(t)) for t in signed if not t["shingles"]]
+    none = F.array().cast("array<struct<license:string,unless:array<string>>>")
+    parts = [F.array(*short)] if short else [none]
     if long:
-        any_minimal = F.arrays_overlap("shingles", _longs(minimal))
-        matches = F.concat(matches, F.when(any_minimal, F.array(*long)).otherwise(none))
-    return shingled.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(matches))).alias("licenses"))
+        parts.append(F.when(F.arrays_overlap("shingles", _longs(minimal)), F.array(*long)).otherwise(none))
+    if names:
+        parts.append(F.when(F.length("after") > 2, _named(names)).otherwise(none))
+    notices = shingled.select("doc_id", F.array_compact(F.concat(*parts)).alias("notices"))
+    counted = F.filter("notices", lambda n: ~F.arrays_overlap(n["unless"], F.col("notices.license")))
+    licenses = F.array_distinct(F.transform(counted, lambda n: n["license"]))
+    return notices.select("doc_id", F.array_sort(licenses).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,71 @@ def test_short_license_notices(documents):
     assert alone.first()["licenses"] == ["X"]
 
 
+# Usual notices, shortened for the test.
+GNU = (
+    "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+    "Foundation; either version {} of the License, or (at your option) any later version."
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. "
+    "2. Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other "
+    "materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+)
+ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software. 4. "
+)
+ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies. "
+    'THE SOFTWARE IS PROVIDED "AS IS"'
+)
+NOTICES = [
+    ("This program is free software; " + GNU.format("General Public License", 2), ["GPL-2.0"]),
+    ("This program is free software: " + GNU.format("General Public License", 3), ["GPL-3.0"]),
+    ("This library is free software; " + GNU.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+    ("This program is free software: " + GNU.format("Affero General Public License", 3), ["AGPL-3.0"]),
+    (GNU.format("General Public License", 2) + "\n" + GNU.format("Lesser General Public License", 3), ["GPL-2.0", "LGPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("SPDX-License-Identifier: LGPL-2.0-or-later", ["LGPL-2.0"]),
+    ("released under GPLv3", ["GPL-3.0"]),
+    (BSD.format(""), ["BSD-2-Clause"]),
+    (BSD.format("3. " + ENDORSEMENT), ["BSD-3-Clause"]),
+    (BSD.format("* " + ENDORSEMENT), ["BSD-3-Clause"]),
+    (BSD.format(ADVERTISING + ENDORSEMENT), ["BSD-4-Clause"]),
+    (BSD.format("") + "\n" + BSD.format("3. " + ENDORSEMENT), ["BSD-2-Clause", "BSD-3-Clause"]),
+    (ISC, ["ISC"]),
+    ("Licensed under the MIT License", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("See https://creativecommons.org/licenses/by-nc-sa/3.0/", ["CC-BY-NC-SA-3.0"]),
+    ("Dedicated to the public domain under CC0 1.0 Universal", ["CC0-1.0"]),
+    ("license = MIT", ["MIT"]),
+    ("This project is MIT licensed.", ["MIT"]),
+    ("MIT License\n\nCopyright (c) 2020", ["MIT"]),
+    ("Mozilla Public License Version 2.0", ["MPL-2.0"]),
+    ("Released under the GNU Lesser GPL v3", ["LGPL-3.0"]),
+    ("Some text first. GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["LGPL-3.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", ["GPL-2.0"]),
+    ("a work licensed under version 3 of the GNU Affero General Public License into a single combined work", []),
+    ("Use of this source code is governed by a BSD-style license.", ["LicenseRef-BSD"]),
+    ("Photo: CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("He worked at MIT under a general license to roam.", []),
+    ("Written under the guidance of Harvard and MIT staff.", []),
+]
+
+
+def test_licenses_are_told_apart(documents):
+    found = license_scan.scan_licenses(documents([(i, text, "a") for i, (text, _) in enumerate(NOTICES)])).collect()
+    assert {NOTICES[r["doc_id"]][0]: r["licenses"] for r in found} == dict(NOTICES)
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x?y", "http://example.net/de/", "https://x.org/fr/#a", "no url", None, "http://notexample.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
