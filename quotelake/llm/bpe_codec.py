@@ -1,98 +1,143 @@
-"""Encode texts with byte-level BPE by replaying merges over a batch's words, and decode.
+"""Encode texts with byte-level BPE by replaying merges over the words of a corpus, and decode.
 
-The distinct new words of a batch are laid out as linked symbols. An inverted index leads
-from the rank of each adjacent pair to the places where it occurs. Merges are replayed in
-rank order over all words at once, and each touches only the index entries of the merged
-symbol's two neighbours. Token ids are remembered per word within a task.
+A task lays out the distinct words of all its texts as linked symbols, in slices of bounded
+size. An inverted index leads from the rank of each adjacent pair to the places where it
+occurs. Merges are replayed in rank order: each is applied to all its places at once, and
+touches only the index entries of the merged symbols' neighbours. Token ids are remembered
+per word within a task.
 
 No string of a text is taken as a special token. A NULL or empty text gives no ids and
-decodes to no bytes. Repeated rows are encoded one by one.
+decodes to no bytes. Repeated rows are encoded one by one. An empty table gives an empty
+result. Other columns pass through, but one named ``token_ids`` or ``decoded`` is replaced.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
-from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotelake.llm.bpe_vocabulary import pre_tokenizer, read_ranks, vocabulary_path
-from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, map_texts, table, text_of
+from quotelake.llm.text_columns import ROWS_AT_ONCE, WORDS_REMEMBERED, WordIds, map_texts, table, text_of
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GONE = -1
+#: Merges are replayed once so many words, repeats included, have been read.
+SLICE_WORDS = 2_000_000
 
 
 class MergeReplay:
     """Encodes lists of words with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.byte_ranks = [ranks[bytes([b])] for b in range(256)]
-        self._pairs: dict[tuple[int, int], int | None] = {}
-
-    def _pair_rank(self, left: int, right: int) -> int | None:
-        pair = (left, right)
-        if pair not in self._pairs:
-            if len(self._pairs) > 200_000:
-                self._pairs.clear()
-            self._pairs[pair] = self.ranks.get(self.tokens[left] + self.tokens[right])
-        return self._pairs[pair]
+        self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        merged = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    merged[left << 32 | right] = rank
+        self.pairs = np.array(sorted(merged), dtype=np.int64)
+        self.merged = np.array([merged[p] for p in self.pairs.tolist()], dtype=np.int64)
+        self.no_rank = max(ranks.values()) + 1
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair merges to, or ``no_rank``."""
+        if not len(self.pairs):
+            return np.full(len(left), self.no_rank)
+        pairs = (left << 32) | right
+        at = np.minimum(self.pairs.searchsorted(pairs), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pairs) & (left != GONE), self.merged[at], self.no_rank)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and the number of ids of each word."""
-        symbols = array("l")
-        starts = []
-        for word in words:
-            starts.append(len(symbols))
-            symbols.extend(map(self.byte_ranks.__getitem__, word.encode("utf-8")))
-            symbols.append(GONE)  # ends the word, as no pair reaches across it
-        after = array("l", range(1, len(symbols) + 1))
-        before = array("l", range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = {}
-        for at in range(len(symbols) - 1):
-            if symbols[at] != GONE and symbols[at + 1] != GONE:
-                rank = self._pair_rank(symbols[at], symbols[at + 1])
-                if rank is not None:
-                    places.setdefault(rank, []).append(at)
-        waiting = list(places)
-        heapq.heapify(waiting)
-
-        def file(at: int) -> None:
-            if at >= 0 and symbols[at] != GONE and symbols[after[at]] != GONE:
-                rank = self._pair_rank(symbols[at], symbols[after[at]])
-                if rank is not None:
+        if not words:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        encoded = [w.encode("utf-8") for w in words]
+        lengths = np.array([len(w) for w in encoded], dtype=np.int64)
+        ends = np.cumsum(lengths + 1) - 1  # a gone symbol ends each word, as no pair reaches across it
+        symbols = np.zeros(ends[-1] + 1, dtype=np.int64)
+        symbols[ends] = GONE
+        symbols[symbols != GONE] = self.byte_ranks[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
+        after = np.minimum(np.arange(1, len(symbols) + 1, dtype=np.int32), len(symbols) - 1)
+        before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
+        ranks = np.append(self.rank_of(symbols[:-1], symbols[1:]), self.no_rank).astype(np.int32)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def file(at: np.ndarray) -> None:
+            at = at[ranks[at] < self.no_rank]
+            at = at[ranks[at].argsort(kind="stable")]
+            found = ranks[at]
+            cuts = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(at)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start < end:
+                    rank = int(found[start])
                     if rank not in places:
                         places[rank] = []
                         heapq.heappush(waiting, rank)
-                    places[rank].append(at)
+                    places[rank].append(at[start:end])
 
+        file(np.arange(len(symbols), dtype=np.int32))
         while waiting:
             merged = heapq.heappop(waiting)
-            spots = sorted(places.pop(merged))
-            for done, at in enumerate(spots, 1):
-                right = after[at]
-                if symbols[at] == GONE or symbols[right] == GONE:
-                    continue
-                if self._pair_rank(symbols[at], symbols[right]) != merged:
-                    continue  # an earlier merge took one of the two symbols
-                symbols[at], symbols[right] = merged, GONE
-                after[at] = after[right]
-                before[after[at]] = at
-                file(before[at])
-                file(at)
-                if waiting and waiting[0] < merged and done < len(spots):
-                    places[merged] = spots[done:]  # a lower rank has appeared: it goes first
-                    heapq.heappush(waiting, merged)
-                    break
-        ids = np.array(symbols, dtype=np.int64)
-        kept = ids != GONE
-        counts = np.add.reduceat(kept, starts, dtype=np.int64) if starts else np.zeros(0, dtype=np.int64)
-        return ids[kept].astype("<u4"), counts
+            listed = np.unique(np.concatenate(places.pop(merged)))
+            listed = listed[ranks[listed] == merged]  # an earlier merge may have taken a symbol
+            if not len(listed):
+                continue
+            spots = every_second(listed, after)
+            late = self._late(merged, spots, symbols, before, after, ends)
+            if late.any():  # a lower rank is about to appear in front of these: it goes first
+                places[merged] = [listed]
+                heapq.heappush(waiting, merged)
+                spots = spots[~late]
+            right = after[spots]
+            symbols[spots], symbols[right], ranks[right] = merged, GONE, self.no_rank
+            after[spots] = after[right]
+            before[after[spots]] = spots
+            touched = np.unique(np.concatenate([before[spots], spots]))
+            ranks[touched] = self.rank_of(symbols[touched], symbols[after[touched]])
+            file(touched)
+        kept = symbols != GONE
+        counts = np.add.reduceat(kept, ends - lengths, dtype=np.int64)
+        return symbols[kept].astype("<u4"), counts
+
+    def _late(self, merged, spots, symbols, before, after, ends) -> np.ndarray:
+        """Which spots stand behind one of the same word whose merge makes a pair of lower rank."""
+        if len(spots) == 1:
+            return np.zeros(1, dtype=bool)
+        new, next_ones = np.full(len(spots), merged), after[after[spots]]
+        left = symbols[before[spots]]
+        left[1:][next_ones[:-1] == spots[1:]] = merged
+        lower = (self.rank_of(left, new) < merged) | (self.rank_of(new, symbols[next_ones]) < merged)
+        if not lower.any():
+            return lower
+        word, earlier = ends.searchsorted(spots), np.cumsum(lower) - lower
+        first = np.append(True, word[1:] != word[:-1])
+        return earlier > np.maximum.accumulate(np.where(first, earlier, 0))
+
+
+def every_second(spots: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap in a row (x x x), every second one, from the left."""
+    chained = np.append(False, after[spots[:-1]] == spots[1:])
+    if not chained.any():
+        return spots
+    numbers = np.arange(len(spots))
+    since = numbers - np.maximum.accumulate(np.where(chained, 0, numbers))
+    return spots[since % 2 == 0]
+
+
+@functools.cache
+def merge_replay(path: str) -> MergeReplay:
+    """The replay of a vocabulary file; a worker process reads each file once."""
+    return MergeReplay(read_ranks(path))
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -101,21 +146,36 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _new_encoder(path: str):
-    replay, split = MergeReplay(read_ranks(path)), pre_tokenizer()
+def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` with ``token_ids``, once the words of a slice have been replayed."""
+    replay, split = merge_replay(path), pre_tokenizer()
     known, flat, counts = WordIds(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    waiting: list[tuple[pa.RecordBatch, list[np.ndarray]]] = []
+    read = 0
 
-    def step(texts: list[str]) -> dict[str, object]:
-        nonlocal known, flat, counts
-        if len(known) > WORDS_REMEMBERED:
-            known, flat, counts = WordIds(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
-        words = [known.of(split(text)) for text in texts]
-        ids, lengths = replay.encode(list(known)[len(counts) :])
-        flat, counts = np.append(flat, ids), np.append(counts, lengths)
+    def encoded() -> Iterator[pa.RecordBatch]:
         starts = np.cumsum(counts) - counts
-        return {"token_ids": [gather(flat, starts[w], counts[w]).tobytes() for w in words]}
-
-    return step
+        for batch, texts in waiting:
+            ids = pa.array([gather(flat, starts[w], counts[w]).tobytes() for w in texts], schema.field("token_ids").type)
+            arrays = [ids if name == "token_ids" else batch.column(name) for name in schema.names]
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+            batch = whole.slice(start, ROWS_AT_ONCE)
+            texts = [known.of(split(text)).astype(np.int32) for text in batch.column("text").to_pylist()]
+            waiting.append((batch.drop_columns(["text"]), texts))
+            read += sum(map(len, texts))
+            if read >= SLICE_WORDS or len(known) - len(counts) >= WORDS_REMEMBERED // 2:
+                ids, lengths = replay.encode(list(known)[len(counts) :])
+                flat, counts = np.append(flat, ids), np.append(counts, lengths)
+                yield from encoded()
+                waiting, read = [], 0
+                if len(known) > WORDS_REMEMBERED:
+                    known, flat, counts = WordIds(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    ids, lengths = replay.encode(list(known)[len(counts) :])
+    flat, counts = np.append(flat, ids), np.append(counts, lengths)
+    yield from encoded()
 
 
 def _new_decoder(path: str):
@@ -137,8 +197,10 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     ``vocabulary`` is a path that every executor can open.
     """
-    texts = docs.withColumn("text", text_of("text"))
-    return map_texts(texts, lambda: _new_encoder(vocabulary), [T.StructField("token_ids", T.BinaryType())])
+    texts = docs.drop("token_ids").withColumn("text", text_of("text"))
+    schema = T.StructType([*[f for f in texts.schema if f.name != "text"], T.StructField("token_ids", T.BinaryType())])
+    arrow = to_arrow_schema(schema)
+    return texts.mapInArrow(lambda batches: _encode_batches(batches, vocabulary, arrow), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Token counts and encodings against the public tokenizer libraries."""
 
 import hashlib
+import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,12 +30,17 @@ TEXTS = [
 ]
 reference_codec = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(CODEC), special_tokens={})
 reference_counts = Tokenizer.from_file(COUNTS)
-encoder, decoder = bpe_codec._new_encoder(CODEC), bpe_codec._new_decoder(CODEC)
-counter = token_counts._new_counter(COUNTS)
+decoder, counter = bpe_codec._new_decoder(CODEC), token_counts._new_counter(COUNTS)
+
+
+def encoder(texts):
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(texts[at : at + 3], pa.string())}) for at in range(0, len(texts), 3)]
+    made = bpe_codec._encode_batches(iter(batches), CODEC, pa.schema([("token_ids", pa.binary())]))
+    return [i for batch in made for i in batch.column("token_ids").to_pylist()]
 
 
 def check(texts):
-    encoded = encoder(texts)["token_ids"]
+    encoded = encoder(texts)
     assert [list(memoryview(e).cast("I")) for e in encoded] == [reference_codec.encode_ordinary(t) for t in texts]
     assert decoder(encoded)["decoded"] == [t.encode() for t in texts]
     counted = counter(texts)["n_tokens"]
@@ -49,6 +58,34 @@ def test_any_text(texts):
     check(texts)
 
 
+@pytest.mark.parametrize("slice_words", [1, 7])
+def test_slices_of_any_size(monkeypatch, slice_words):
+    monkeypatch.setattr(bpe_codec, "SLICE_WORDS", slice_words)
+    monkeypatch.setattr(bpe_codec, "WORDS_REMEMBERED", 5)
+    check(TEXTS)
+
+
+def one_merge_at_a_time(word, ranks):
+    parts = [bytes([b]) for b in word.encode()]
+    while True:
+        found = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
+        if not found:
+            return [ranks[p] for p in parts]
+        at = min(found)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
+def test_vocabularies_whose_merges_make_lower_ranks():
+    rng = random.Random(5)
+    for _ in range(40):
+        tokens = {"".join(rng.choices("abc", k=rng.choice([2, 2, 3, 4, 5]))).encode() for _ in range(30)}
+        ranks = {bytes([b]): b for b in range(256)} | {t: 256 + i for i, t in enumerate(rng.sample(sorted(tokens), len(tokens)))}
+        words = ["".join(rng.choices("abc", k=rng.randrange(1, 40))) for _ in range(30)]
+        ids, counts = bpe_codec.MergeReplay(ranks).encode(words)
+        got = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert got == [one_merge_at_a_time(word, ranks) for word in words]
+
+
 def test_columns_nulls_repeats_and_clashing_names(spark):
     rows = [(1, "the theme", 7), (1, "the theme", 7), (None, None, None), (2, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
