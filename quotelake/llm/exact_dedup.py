@@ -6,7 +6,7 @@ leaves each task as one row. The merged rows are dealt out by digest and merged
 
 A NULL text counts as empty, and empty texts are copies of each other. Of equal texts the
 longest stays, then the one with the smallest ``doc_id`` (NULL last); of rows alike in all
-of this, one stays. An empty table gives an empty result.
+of this, one stays. An empty table gives an empty result. Columns of any name pass through.
 """
 
 from __future__ import annotations
@@ -125,16 +125,19 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
     groups = materialize(
-        copy_groups(sign(docs)).select("digest", "n_code_points", F.col("doc_id").alias("_best_id"), "alike")
+        copy_groups(sign(docs)).select("digest", "n_code_points", F.col("doc_id").alias("best_id"), "alike")
     )
     text = text_of("text")
-    best = docs.withColumns({"digest": F.unhex(text_digest(text)), "n_code_points": F.length(text).cast("long")}).join(
-        groups, ["digest", "n_code_points"]
-    ).filter(F.col("doc_id").eqNullSafe(F.col("_best_id")))
-    kept = best.filter("alike = 1").select(docs.columns)
-    if groups.filter("alike > 1").isEmpty():
-        return kept
-    return kept.unionByName(best.filter("alike > 1").dropDuplicates(["digest"]).select(docs.columns))
+    whole = docs.select(  # the document travels as one column, so its names clash with none
+        F.struct("*").alias("document"),
+        F.unhex(text_digest(text)).alias("digest"),
+        F.length(text).cast("long").alias("n_code_points"),
+    )
+    best = whole.join(groups, ["digest", "n_code_points"]).filter(F.col("document.doc_id").eqNullSafe(F.col("best_id")))
+    kept = best.filter("alike = 1").select("document")
+    if not groups.filter("alike > 1").isEmpty():
+        kept = kept.union(best.filter("alike > 1").dropDuplicates(["digest"]).select("document"))
+    return kept.select("document.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

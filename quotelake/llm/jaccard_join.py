@@ -10,44 +10,56 @@ any global order of shingles. The join uses this several times:
    different ties. A pair is a candidate only if it shares a prefix shingle in every one.
 3. Candidates are verified on whole sets, unless earlier links already connect them.
 
-Texts that can reach each other through prefixes form a neighbourhood. A large one is cut
-into blocks, which are linked through a few common anchors. After that only texts outside
-the neighbourhood's main component are compared with all others, so a huge group of
-copies costs little more than one pass, and no link between components is missed.
+Shingles with the same holders stand together in every order and count as one, so a
+passage that many texts quote is one entry of a prefix, not one for each of its shingles.
+
+Texts that can reach each other through prefixes form a neighbourhood. A small one is
+compared within one cell. In a large one, the holders of each prefix entry are first
+compared with one leader. After that only holders outside the entry's main component are
+compared with the entry's other holders, so a huge group of copies costs little more than
+one pass, no text meets one that shares no prefix entry, and no link is missed.
 
 A NULL text or one without words has no shingles and links with nothing; its component is
 its own id. Copies and repeated rows belong together. A component is named by its smallest
-id that is not NULL. Shingles are compared by 64-bit hashes.
+id that is not NULL. Shingles are compared by 64-bit hashes. An empty table gives an empty
+result, and columns of any name pass through.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.llm.graph_components import connected_components
-from quotelake.llm.shingle_sets import Shingler, count_shared, deal_shingles
+from quotelake.llm.shingle_sets import Shingler, add_up_shares, count_shared, deal_shingles
+from quotelake.llm.stored_tables import StoredTables
 from quotelake.llm.text_columns import map_texts, table, text_of
 from quotelake.operators.sizing import materialize
 
 SIMILARITY = 75  # per cent
 ORDERS = 3
 BLOCK = 256
-ANCHORS = 16
-SHEET_FIELDS = "part long, texts boolean, keys binary, counts binary, shingles binary"
+COLUMNS_AT_ONCE = 4096
+SHEET_FIELDS = "part long, block long, keys binary, owners binary, counts binary, shingles binary"
+TOTAL_FIELDS = "block long, keys binary, owners binary, counts binary, shared binary"
 SHARE_FIELDS = "text_key binary, n_shingles long, shared long"
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingle_shares(texts: DataFrame) -> DataFrame:
-    """Per distinct text: its number of shingles, and how many other texts hold at most."""
+    """Per distinct text: its number of shingles, and how many other texts hold at most.
+
+    Shingles travel packed, one row for each block of texts and task, as the blocks of a
+    shuffle do, and so do the counts on their way back.
+    """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sheets = texts.mapInArrow(deal_shingles(parts), SHEET_FIELDS)
-    shares = sheets.groupBy("part").applyInArrow(count_shared, SHARE_FIELDS)
-    return shares.groupBy("text_key").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+    totals = sheets.groupBy("part").applyInArrow(count_shared, TOTAL_FIELDS)
+    shares = totals.groupBy("block").applyInArrow(add_up_shares, SHARE_FIELDS)
+    return shares.groupBy("text_key").agg(F.max("n_shingles").alias("n_shingles"), F.max("shared").alias("shared"))
 
 
 def shingled(texts: DataFrame) -> DataFrame:
@@ -63,10 +75,16 @@ def shingled(texts: DataFrame) -> DataFrame:
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
-    """``id, shingles, prefixes``: the shingles of each order's prefix that others hold."""
+    """``id, shingles`` and the prefix of each order, for texts whose prefixes others share.
+
+    An entry of a prefix stands for all its shingles that the same texts hold.
+    """
     each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    held = each.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
-    shared = each.join(held, "shingle").groupBy("id", "n").agg(F.collect_list(F.struct("held", "shingle")).alias("shared"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("holders"))
+    held = held.filter("held > 1").withColumn("holders", F.xxhash64("held", "holders"))
+    shared = each.join(held, "shingle").groupBy("id", "n").agg(
+        F.collect_list(F.struct("held", "holders", "shingle")).alias("shared")
+    )
     # Shingles that no other text holds come first in every order and fill part of the prefix.
     needed = F.ceil(F.col("n") * SIMILARITY / 100)
     rest = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
@@ -77,21 +95,21 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
             "shared",
             lambda s: F.struct(
                 F.when(exact, s["held"]).otherwise(F.floor(F.log2(s["held"]))).alias("rarity"),
-                F.xxhash64(s["shingle"], F.lit(order)).alias("tie"),
+                F.xxhash64(s["holders"], F.lit(order)).alias("tie"),
                 s["shingle"].alias("shingle"),
+                s["holders"].alias("holders"),
             ),
         )
-        return F.transform(F.slice(F.sort_array(ranked), 1, rest), lambda s: s["shingle"])
+        return F.array_distinct(F.transform(F.slice(F.sort_array(ranked), 1, rest), lambda s: s["holders"]))
 
     prefixes = shared.filter(rest > 0).select("id", *[prefix(k).alias(f"prefix_{k}") for k in range(ORDERS)])
     return materialize(sets.select("id", "shingles").join(prefixes, "id"))
 
 
-def neighbourhoods(prefixed: DataFrame) -> DataFrame:
-    """``id, hood``: texts connected through shared prefix shingles of the first order."""
-    entries = prefixed.select("id", F.explode("prefix_0").alias("shingle"))
-    leaders = entries.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    edges = entries.join(leaders, "shingle").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+def neighbourhoods(entries: DataFrame) -> DataFrame:
+    """``id, hood``: texts connected through shared ``entry`` values."""
+    leaders = entries.groupBy("entry").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    edges = entries.join(leaders, "entry").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("hood"))
 
 
@@ -112,6 +130,24 @@ def _share_prefix(prefixes: list[np.ndarray]) -> np.ndarray:
     return together
 
 
+def _shared_counts(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``rows`` has in common with each text."""
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(shingles, return_inverse=True, return_counts=True)
+    column, owner = column[held[column] > 1], owner[held[column] > 1]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((len(rows), len(sets)), dtype=np.float32)
+    starts = np.append(True, np.diff(column) != 0)
+    column = np.cumsum(starts) - 1
+    for first in range(0, column[-1] + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
+        held_by = np.zeros((len(sets), COLUMNS_AT_ONCE), dtype=np.float32)
+        held_by[owner[part], column[part] - first] = 1
+        both += held_by[rows] @ held_by.T
+    return both.astype(np.int64)
+
+
 def link_cell(cell: pa.Table) -> pa.Table:
     """Links that connect the texts of one cell, at most one fewer than texts.
 
@@ -122,17 +158,20 @@ def link_cell(cell: pa.Table) -> pa.Table:
     sets = _lists(cell["shingles"])
     sizes = np.array([len(s) for s in sets])
     candidates = np.minimum.outer(sizes, sizes) * 100 >= SIMILARITY * np.maximum.outer(sizes, sizes)
+    candidates &= active[:, None] & (labels[:, None] != labels)
     for order in range(ORDERS):
-        candidates &= _share_prefix(_lists(cell[f"prefix_{order}"]))
+        if candidates.any():
+            candidates &= _share_prefix(_lists(cell[f"prefix_{order}"]))
     links = []
-    for i in np.flatnonzero(active):
-        for j in np.flatnonzero(candidates[i] & (labels != labels[i])):
-            if labels[i] == labels[j]:
-                continue  # linked meanwhile
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= SIMILARITY * (sizes[i] + sizes[j] - both):
-                links.append((ids[i], ids[j]))
-                labels[labels == labels[j]] = labels[i]
+    rows = np.flatnonzero(candidates.any(axis=1))
+    if len(rows):
+        both = _shared_counts(sets, rows)
+        similar = candidates[rows] & (100 * both >= SIMILARITY * (sizes[rows, None] + sizes - both))
+        for i, others in zip(rows, similar):
+            others = np.flatnonzero(others)
+            while len(others := others[labels[others] != labels[i]]):
+                links.append((ids[i], ids[others[0]]))
+                labels[labels == labels[others[0]]] = labels[i]
     return pa.table([[a for a, _ in links], [b for _, b in links]], schema=LINKS)
 
 
@@ -140,36 +179,59 @@ def _link(cells: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(cells.groupBy(*keys).applyInArrow(link_cell, "a long, b long"))
 
 
+def _numbers(count: str):
+    """One row for each number from 0 up to the count."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _blocks(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key, the number of blocks that hold its rows."""
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias(name))
+
+
+def leader_cells(entries: DataFrame) -> DataFrame:
+    """The holders of each entry, in blocks, with the entry's leader as the one active text.
+
+    The leader comes first in a random order of all texts, so the entries of a group of
+    copies have few leaders between them, and a text meets each of them once.
+    """
+    leaders = entries.groupBy("entry").agg(F.min_by("id", F.xxhash64("id")).alias("leader"))
+    led = materialize(entries.join(leaders, "entry").select("leader", "id").filter("leader != id").distinct())
+    blocks = _blocks(led, "leader", "blocks")
+    members = led.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+    leading = blocks.select("leader", F.col("leader").alias("id"), _numbers("blocks").alias("block"))
+    cells = members.withColumn("active", F.lit(False)).unionByName(leading.withColumn("active", F.lit(True)))
+    return cells.withColumn("label", F.col("id"))
+
+
+def mixed_cells(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """For entries whose holders are not all linked: those outside the main component meet all."""
+    found = connected_components(links).withColumnRenamed("node", "id")
+    labelled = materialize(entries.join(found, "id", "left").select("entry", "id", F.coalesce("component", "id").alias("label")))
+    main = labelled.groupBy("entry", "label").count().groupBy("entry").agg(F.max_by("label", "count").alias("main"))
+    outside = labelled.join(main, "entry").filter("label != main").drop("main")
+    sizes = _blocks(outside, "entry", "groups").join(_blocks(labelled, "entry", "blocks"), "entry")
+    asking = outside.join(sizes, "entry").withColumn("group", F.pmod(F.xxhash64("id", F.lit(2)), "groups"))
+    asking = asking.select("entry", "id", "label", "group", _numbers("blocks").alias("block"), F.lit(True).alias("active"))
+    asked = labelled.join(sizes, "entry").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    asked = asked.select("entry", "id", "label", _numbers("groups").alias("group"), "block", F.lit(False).alias("active"))
+    return asking.unionByName(asked)
+
+
 def near_links(prefixed: DataFrame) -> DataFrame:
     """Links that connect every pair of similar texts, directly or through others."""
-    hoods = neighbourhoods(prefixed)
-    sizes = hoods.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = materialize(hoods.join(sizes, "hood").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
-    whole = placed.withColumns({"label": F.col("id"), "active": F.lit(True)})
-    large = placed.filter("blocks > 1")
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    first = Window.partitionBy("hood").orderBy(F.xxhash64("id", F.lit(1)), "id")
-    anchors = large.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= ANCHORS)
-    anchors = anchors.select("id", "hood", "blocks", F.col("block").alias("own"), every_block).filter("block != own")
-    cells = whole.unionByName(anchors.drop("own").withColumns({"label": F.col("id"), "active": F.lit(False)}))
-    links = _link(cells.join(prefixed, "id"), ["hood", "block"])
+    entries = materialize(prefixed.select("id", F.explode("prefix_0").alias("entry")))
+    hoods = neighbourhoods(entries)
+    placed = materialize(hoods.join(hoods.groupBy("hood").agg(F.count("*").alias("texts")), "hood"))
+    small = placed.filter(F.col("texts") <= BLOCK).withColumns({"label": F.col("id"), "active": F.lit(True)})
+    links = _link(small.join(prefixed, "id"), ["hood"])
+    large = placed.filter(F.col("texts") > BLOCK)
     if large.isEmpty():
         return links
-
-    # Every text of a large neighbourhood, and those outside its main component as active.
-    found = connected_components(links).withColumnRenamed("node", "id")
-    labelled = materialize(
-        large.join(found, "id", "left").select("id", "hood", "blocks", "block", F.coalesce("component", "id").alias("label"))
-    )
-    main = labelled.groupBy("hood", "label").count().groupBy("hood").agg(F.max_by("label", "count").alias("main"))
-    outside = labelled.join(main, "hood").filter("label != main").drop("main")
-    groups = outside.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
-    asking = outside.join(groups, "hood").withColumn("group", F.pmod(F.xxhash64("id", F.lit(2)), "groups"))
-    asking = asking.select("id", "hood", "label", "group", every_block, F.lit(True).alias("active"))
-    every_group = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group")
-    asked = labelled.join(groups, "hood").select("id", "hood", "label", every_group, "block", F.lit(False).alias("active"))
-    pairs = asking.unionByName(asked)
-    return links.union(_link(pairs.join(prefixed, "id"), ["hood", "group", "block"]))
+    entries = materialize(entries.join(large.select("id"), "id", "left_semi"))
+    led = _link(leader_cells(entries).join(prefixed, "id"), ["leader", "block"])
+    rest = _link(mixed_cells(entries, led).join(prefixed, "id"), ["entry", "group", "block"])
+    return links.union(led).union(rest)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -178,9 +240,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``text_key`` tells texts apart, and ``group_key`` components; it is NULL without words.
     """
     texts = docs.select("doc_id", text_of("text").alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
-    shares = materialize(shingle_shares(texts.select("text_key", "text")))
-    possible = shares.filter(F.col("n_shingles") * SIMILARITY <= F.col("shared") * 100).filter("n_shingles > 0")
-    sets = shingled(texts.select("text_key", "text").join(possible.select("text_key"), "text_key"))
+    tables = StoredTables(docs.sparkSession, "near-duplicates")  # Spark knows their sizes when it joins
+    shares = tables.keep(shingle_shares(texts.select("text_key", "text")))
+    enough = F.col("n_shingles") * SIMILARITY <= F.col("shared") * 100
+    possible = tables.keep(shares.filter(enough).filter("n_shingles > 0").select("text_key"))
+    sets = shingled(texts.select("text_key", "text").join(possible, "text_key"))
     components = connected_components(near_links(with_prefixes(sets)))
     keys = sets.select("id", "text_key").join(components.withColumnRenamed("node", "id"), "id")
     grouped = shares.join(keys.select("text_key", "component"), "text_key", "left").select(
@@ -189,6 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component").cast("string"), F.hex("text_key"))).alias("group_key"),
     )
     known = materialize(texts.select("doc_id", "text_key").join(grouped, "text_key"))
+    tables.remove()
     smallest = known.filter("group_key IS NOT NULL").groupBy("group_key").agg(F.min("doc_id").alias("smallest"))
     return known.join(smallest, "group_key", "left").select(
         "doc_id",
@@ -207,12 +272,15 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs).filter("group_key IS NOT NULL")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     kept = found.groupBy("group_key").agg(F.min(place).alias("kept")).select("kept.doc_id", "kept.text_key")
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_key"))
     text = text_of("text")
-    wordless = docs.filter(~text.rlike(r"[^\x20\x09-\x0D]"))
-    worded = docs.filter(text.rlike(r"[^\x20\x09-\x0D]")).withColumn("_text_key", F.unhex(F.md5(text)))
-    same = (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-    return worded.join(kept, same, "left_semi").drop("_text_key").unionByName(wordless)
+    whole = docs.select(  # the document travels as one column, so its names clash with none
+        F.struct("*").alias("document"),
+        F.unhex(F.md5(text)).alias("key"),
+        text.rlike(r"[^\x20\x09-\x0D]").alias("worded"),
+    )
+    same = (F.col("key") == F.col("text_key")) & F.col("document.doc_id").eqNullSafe(F.col("doc_id"))
+    stay = whole.filter("worded").join(kept, same, "left_semi").union(whole.filter("NOT worded"))
+    return stay.select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 
 from quotelake.llm.text_columns import SHINGLE_WORDS, WORDS_REMEMBERED
 
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 4_000_000
 KEY_BYTES = 16
 FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD]
 
@@ -39,27 +40,26 @@ class Shingler(dict):
 
 
 SHEET = pa.schema(
-    [("part", pa.int64()), ("texts", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("shingles", pa.binary())]
+    [("part", pa.int64()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("keys", "owners", "counts", "shingles")]]
 )
 
 
-def _sheets(keys: list[bytes], sets: list[np.ndarray], parts: int) -> Iterator[dict]:
-    """Rows that carry a block of texts to the tasks that count shingles.
+def _sheets(block: int, keys: list[bytes], sets: list[np.ndarray], parts: int) -> Iterator[dict]:
+    """Rows that carry a block of texts to the tasks that count shingles, one for each task.
 
     A shingle held by several texts of the block is known to be shared. It travels once,
     without an owner, so that even the most common shingle sends one entry per block.
     """
     sizes = np.array([len(s) for s in sets], dtype="<u4")
-    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="<u4"), sizes)
     order = np.argsort(shingles, kind="stable")
     first = np.append(True, np.diff(shingles[order]) != 0)
     held = np.diff(np.append(np.flatnonzero(first), len(order)))
     common = np.empty(len(order), dtype=bool)
     common[order] = np.repeat(held > 1, held)
     known = np.bincount(owner[common], minlength=len(sets)).astype("<u4")
-    yield {"part": hash(keys[0]) % parts, "texts": True, "keys": b"".join(keys), "counts": sizes.tobytes(), "shingles": known.tobytes()}
+    yield {"part": block % parts, "block": block, "keys": b"".join(keys), "counts": sizes.tobytes(), "shingles": known.tobytes()}
     part, short = (shingles % np.uint64(parts)).astype(np.int64), (shingles >> np.uint64(32)).astype("<u4")
-    packed = np.frombuffer(b"".join(keys), dtype=f"V{KEY_BYTES}")
     once = np.flatnonzero(~common)
     once = once[np.argsort(part[once], kind="stable")]
     ends = np.searchsorted(part[once], np.arange(parts + 1))
@@ -71,7 +71,13 @@ def _sheets(keys: list[bytes], sets: list[np.ndarray], parts: int) -> Iterator[d
         if len(own) or len(shared):
             owners, counts = np.unique(owner[own], return_counts=True)
             values = np.concatenate([short[own], short[shared]])  # those without an owner stand last
-            yield {"part": p, "texts": False, "keys": packed[owners].tobytes(), "counts": counts.astype("<u4").tobytes(), "shingles": values.tobytes()}
+            yield {
+                "part": p,
+                "block": block,
+                "owners": owners.tobytes(),
+                "counts": counts.astype("<u4").tobytes(),
+                "shingles": values.tobytes(),
+            }
 
 
 def deal_shingles(parts: int):
@@ -79,6 +85,11 @@ def deal_shingles(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, block, held = Shingler(), {}, 0
+        number = TaskContext.get().partitionId() << 32
+
+        def sheets() -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_pylist(list(_sheets(number, list(block), list(block.values()), parts)), SHEET)
+
         for batch in batches:
             for key, text in zip(batch.column("text_key"), batch.column("text"), strict=True):
                 key = key.as_py()
@@ -86,43 +97,49 @@ def deal_shingles(parts: int):
                     block[key] = shingler.of(text.as_py())
                     held += len(block[key])
                 if held >= BLOCK_SHINGLES:
-                    yield pa.RecordBatch.from_pylist(list(_sheets(list(block), list(block.values()), parts)), SHEET)
-                    block, held = {}, 0
+                    yield from sheets()
+                    block, held, number = {}, 0, number + 1
         if block:
-            yield pa.RecordBatch.from_pylist(list(_sheets(list(block), list(block.values()), parts)), SHEET)
+            yield from sheets()
 
     return run
 
 
-SHARES = pa.schema([("text_key", pa.binary()), ("n_shingles", pa.int64()), ("shared", pa.int64())])
+TOTALS = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("keys", "owners", "counts", "shared")]])
 
 
 def count_shared(sheets: pa.Table) -> pa.Table:
-    """For each text, how many shingles of one part other texts hold too."""
-    keys, sizes, shared, owned, short, lengths = [], [], [], [], [], []
+    """For each block, how many shingles of one part its texts share with others: one row."""
+    totals, dealt = [], []
     for row in sheets.to_pylist():
-        packed = np.frombuffer(row["keys"], dtype=f"V{KEY_BYTES}")
-        counts, values = np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["shingles"], "<u4")
-        if row["texts"]:
-            keys.append(packed)
-            sizes.append(counts.astype(np.int64))
-            shared.append(values.astype(np.int64))
+        if row["keys"] is not None:
+            totals.append({"block": row["block"], "keys": row["keys"], "counts": row["counts"], "shared": row["shingles"]})
         else:
-            owned.append(packed)
-            short.append(values)
-            lengths.append((counts, len(values) - counts.sum()))
-    if short:
-        _, inverse, held = np.unique(np.concatenate(short), return_inverse=True, return_counts=True)
+            dealt.append((row["block"], row["owners"], np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["shingles"], "<u4")))
+    if dealt:
+        every = np.concatenate([values for *_, values in dealt])
+        _, inverse, held = np.unique(every, return_inverse=True, return_counts=True)
         again = held[inverse] > 1
-        # Entries without an owner are counted under one more owner per sheet, then left out.
-        of = np.concatenate([np.append(c, rest) for c, rest in lengths]).astype(np.int64)
-        total = np.add.reduceat(np.append(again, False), np.minimum(np.cumsum(of) - of, len(again)), dtype=np.int64) * (of > 0)
-        ends = np.cumsum([len(c) + 1 for c, _ in lengths]) - 1
-        total, all_keys = np.delete(total, ends), np.concatenate(owned)
-        keys.append(all_keys[total > 0])
-        sizes.append(np.zeros(len(keys[-1]), dtype=np.int64))
-        shared.append(total[total > 0])
-    flat = np.concatenate(keys)
-    return pa.table(
-        [[k.tobytes() for k in flat], np.concatenate(sizes), np.concatenate(shared)], schema=SHARES
-    )
+        start = 0
+        for block, owners, counts, values in dealt:
+            sums = np.append(0, np.cumsum(again[start : start + counts.sum()]))
+            ends = np.cumsum(counts, dtype=np.int64)
+            shared = (sums[ends] - sums[ends - counts]).astype("<u4")
+            totals.append({"block": block, "owners": owners, "shared": shared.tobytes()})
+            start += len(values)
+    return pa.Table.from_pylist(totals, TOTALS)
+
+
+SHARES = pa.schema([("text_key", pa.binary()), ("n_shingles", pa.int64()), ("shared", pa.int64())])
+
+
+def add_up_shares(totals: pa.Table) -> pa.Table:
+    """Per text of one block, its number of shingles, and of those that other texts hold."""
+    rows = totals.to_pylist()
+    texts = next(row for row in rows if row["keys"] is not None)
+    shared = np.frombuffer(texts["shared"], "<u4").astype(np.int64)
+    for row in rows:
+        if row["keys"] is None:
+            shared[np.frombuffer(row["owners"], "<u4")] += np.frombuffer(row["shared"], "<u4")
+    keys = [texts["keys"][at : at + KEY_BYTES] for at in range(0, len(texts["keys"]), KEY_BYTES)]
+    return pa.table([keys, np.frombuffer(texts["counts"], "<u4").astype(np.int64), shared], schema=SHARES)

@@ -80,7 +80,6 @@ def brute_force_components(rows):
 @pytest.mark.parametrize("block", [256, 8])
 def test_near_duplicates(spark, documents, texts, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)  # small blocks cut groups of copies apart
-    monkeypatch.setattr(jaccard_join, "ANCHORS", 2)
     found = jaccard_join.near_duplicates(documents(texts)).select("doc_id", "n_shingles", "component_id").collect()
     expected = brute_force_components(texts)
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
@@ -99,6 +98,44 @@ def test_empty_tables(spark, documents):
         assert function(nothing).count() == 0
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["digest", "n_code_points", "alike", "best_id", "document", "key", "text_key", "worded", "kept"]
+    columns = ", ".join(f"{n} string" for n in names)
+    rows = [(i, text, *[f"{n}{i}" for n in names]) for i, text in [(1, "a b"), (2, "a  b"), (2, "a  b"), (3, "c d e f g h"), (4, None)]]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {columns}")
+    for function, ids in [(exact_dedup.without_copies, {2, 3, 4}), (jaccard_join.one_per_group, {1, 3, 4})]:
+        kept = {r["doc_id"]: r for r in function(docs).collect()}
+        assert set(kept) == ids
+        for i, row in kept.items():
+            assert [row[n] for n in names] == [f"{n}{i}" for n in names]
+
+
+def passage_texts(spark, count):
+    """Made-up texts of four stock passages each; no two texts are similar."""
+    rng = random.Random(count)
+    passages = [" ".join(f"p{p}w{rng.randrange(10**6)}" for _ in range(30)) for p in range(count // 10)]
+    chosen = set()
+    while len(chosen) < count:
+        chosen.add(tuple(sorted(rng.sample(range(len(passages)), 4))))
+    rows = [(i, " ".join(passages[p] for p in four)) for i, four in enumerate(sorted(chosen))]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_rows_compared_grow_with_texts_that_share_passages(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    link, compared = jaccard_join._link, []
+
+    def counting(cells, keys):
+        compared[-1] += cells.count()
+        return link(cells, keys)
+
+    monkeypatch.setattr(jaccard_join, "_link", counting)
+    for count in (400, 800):
+        compared.append(0)
+        assert jaccard_join.near_duplicates(passage_texts(spark, count)).filter("doc_id != component_id").isEmpty()
+    assert compared[1] <= 2.5 * compared[0]
+
+
 def test_components_of_a_long_chain_and_a_hot_node(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1500)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
