@@ -7,7 +7,7 @@ trie of all words at the node of its first half, and, read backwards, at that of
 From there states of (word, position, node, edits) advance together. At each level they are
 joined with the trie's edges: a state follows its own letter, or spends its one edit on
 another letter or on skipping one. A state without edits stops where no other word
-continues. States that end on a word with one edit are its neighbours. A word skips letters
+continues, and one with an edit where its next letter does not follow. States that end on a word with one edit are its neighbours. A word skips letters
 and takes later ones of the alphabet only, as its neighbour does the reverse.
 
 A NULL text has no words. Repeated rows count each time, and other columns are ignored. An
@@ -29,10 +29,11 @@ from quotelake.llm.text_columns import WORDS_REMEMBERED, text_of
 from quotelake.operators.sizing import materialize
 
 #: UTF-8 of the letters A to Z and of the characters from U+00C0 to U+00FF.
-LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
+LETTERS = re.compile(rb"(?:[A-Za-z]+|\xc3[\x80-\xbf])+")
 FEWEST_LETTERS, FEWEST_COUNTED = 7, 2
 #: A word's usual form occurs at least so many times as often.
 USUAL = 10
+END = "."
 COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
 
@@ -63,9 +64,10 @@ def _node(text: str, depth: Column) -> Column:
 
 
 def trie_edges(sided: DataFrame) -> DataFrame:
-    """``depth, node, letter, child, below``, from the half of each word on.
+    """``depth, node, letter, child, below, next``, from the half of each word on.
 
-    ``below`` counts the words that pass or end at ``child``.
+    ``below`` counts the words that pass or end at ``child``. ``next`` holds the letters that
+    follow it, and ``END`` if a word ends there.
     """
     each = sided.withColumn("depth", F.explode(F.sequence("half", F.length("spelt") - 1)))
     edges = each.select(
@@ -74,7 +76,10 @@ def trie_edges(sided: DataFrame) -> DataFrame:
         F.substring("spelt", F.col("depth") + 1, F.lit(1)).alias("letter"),
         _node("spelt", F.col("depth") + 1).alias("child"),
     )
-    return edges.groupBy("depth", "node", "letter", "child").agg(F.count("*").alias("below"))
+    edges = edges.groupBy("depth", "node", "letter", "child").agg(F.count("*").alias("below"))
+    ends = sided.select(_node("spelt", F.length("spelt")).alias("node"), F.lit(END).alias("letter"))
+    following = edges.select("node", "letter").union(ends).groupBy(F.col("node").alias("child"))
+    return edges.join(following.agg(F.array_join(F.collect_set("letter"), "").alias("next")), "child")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -95,12 +100,14 @@ def near_words(words: DataFrame) -> DataFrame:
             states = states.union(frontier)
         states = states.filter(F.length("spelt") > at)
         own, letter = F.substring("spelt", at + 1, 1), F.col("letter")
-        here = edges.filter(F.col("depth").isin(at - 1, at)).select("node", "letter", "child", "below")
+        ahead = F.when(F.length("spelt") > at + 1, F.substring("spelt", at + 2, 1)).otherwise(END)
+        here = edges.filter(F.col("depth").isin(at - 1, at)).select("node", "letter", "child", "below", "next")
         allowed = F.when(F.col("edits") == 0, letter >= own).otherwise(letter == own)
-        followed = states.join(here, "node").filter(allowed).select(
-            "backwards", "spelt", F.col("child").alias("node"), F.when(letter == own, F.col("edits")).otherwise(1).alias("edits"), "below"
+        unedited = (F.col("edits") == 0) & (letter == own)
+        lives = F.when(unedited, F.col("below") > 1).otherwise(F.contains("next", ahead))
+        followed = states.join(here, "node").filter(allowed & lives).select(
+            "backwards", "spelt", F.col("child").alias("node"), F.when(unedited, 0).otherwise(1).alias("edits")
         )
-        followed = followed.filter("edits = 1 OR below > 1").drop("below")
         skipped = states.filter("edits = 0").withColumn("edits", F.lit(1))
         frontier = tables.keep(followed.union(skipped))
         levels.append((at + 1, frontier))
