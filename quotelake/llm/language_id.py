@@ -14,10 +14,10 @@ is every text if no labelled document exists. Repeated rows are judged one by on
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,7 @@ from quotelake.llm.character_models import CharacterModels
 from quotelake.llm.text_columns import WORDS_REMEMBERED, WordIds, first_of_each, held_out, map_texts, table
 
 FIT_DOCS = 1000  # per language
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 FIELDS = [
     T.StructField("lang_pred", T.StringType()),
