@@ -19,7 +19,7 @@ from quotelake.operators.sizing import work_dir
 from quotelake.plans.models import publish_layers
 from quotelake.sources import tables
 from quotelake.streaming import archive, loader, topic
-from quotelake.streaming.files import run_to_completion, stream_parquet
+from quotelake.streaming.files import next_batch, run_to_completion, stream_parquet
 
 # ---------------------------------------------------------------- producer
 
@@ -181,9 +181,17 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.json_decode(tables.quote_messages(spark, tables_dir))
 
 
-def require_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted messages: JSON objects with a non-null ticker."""
-    return ingest.require_ticker(_classified(spark, tables_dir)).select("partition", "offset", "ticker", "payload")
+def require_ticker(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Accepted messages: JSON objects with a non-null ticker.
+
+    Messages are classified once and written to ``{work}/messages``: those accepted under
+    ``accepted=true``, and the reject table, with a reason for each, under ``accepted=false``.
+    """
+    out = f"{work or work_dir(spark, 'require-ticker')}/messages"
+    classified = _classified(spark, tables_dir).select("partition", "offset", "ticker", "payload", "reason")
+    classified = classified.withColumn("accepted", F.col("reason").isNull())
+    classified.write.mode("overwrite").partitionBy("accepted").parquet(out)
+    return spark.read.schema(classified.schema).parquet(out).where("accepted").select("partition", "offset", "ticker", "payload")
 
 
 def message_rejects(
@@ -249,26 +257,42 @@ def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.lake_scan(tables.lake_objects(spark, tables_dir)).select("object_key", "symbol", "body")
 
 
-def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every loadable lake object and append it to a fresh raw table."""
-    work = work_dir(spark, "raw-load")
+def raw_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Parse every loadable lake object and append it to the raw table of ``work``.
+
+    Each call appends, also objects that were loaded before; ``load_lake_to_raw`` loads only
+    new ones. Returns the whole raw table.
+    """
+    work = work or work_dir(spark, "raw-load")
     objects = tables.lake_objects(spark, tables_dir)
-    loader.load_objects_batch(objects, 0, f"{work}/raw", f"{work}/failures")
+    loader.load_objects_batch(objects, next_batch(spark, f"{work}/raw"), f"{work}/raw", f"{work}/failures")
     return loader.read_raw(spark, f"{work}/raw").select("source_key", "data", "loaded_at")
 
 
+def start_loader(spark: SparkSession, objects_path: str, work: str, trigger: dict | None = None):
+    """Start the scheduled loader over a folder of lake objects; returns its query.
+
+    It runs every five minutes until it is stopped, one run at a time, and publishes the
+    model layers again after each load.
+    """
+    return loader.load_objects_stream(
+        stream_parquet(spark, objects_path),
+        f"{work}/raw",
+        f"{work}/failures",
+        f"{work}/checkpoints/load",
+        trigger=trigger,
+        loaded=lambda: publish_layers(spark, loader.read_raw(spark, f"{work}/raw")) and None,
+    )
+
+
 def load_lake_to_raw(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The scheduled loader, run until it has loaded every object that is new to ``work``.
 
-    The model layers are published again over the raw table afterwards.
+    ``start_loader`` keeps it running on its schedule instead.
     """
     work = work or work_dir(spark, "loader")
-    objects = stream_parquet(spark, tables.table_path(tables_dir, "lake_objects"))
-    run_to_completion(
-        lambda: loader.load_objects_stream(
-            objects, f"{work}/raw", f"{work}/failures", f"{work}/checkpoints/load", trigger={"availableNow": True}
-        )
-    )
+    path = tables.table_path(tables_dir, "lake_objects")
+    run_to_completion(lambda: start_loader(spark, path, work, {"availableNow": True}))
     raw = loader.read_raw(spark, f"{work}/raw")
     publish_layers(spark, raw)
     return raw.select("source_key", "data", "last_modified")

@@ -57,6 +57,14 @@ def other_streams(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith(f"{STREAM_COLUMN}=") and n != own]
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The first free batch id for rows that are written outside any stream."""
+    fs, folder = _hadoop_path(spark, f"{root.rstrip('/')}/{STREAM_COLUMN}={NO_STREAM}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    taken = [int(n.removeprefix(f"{BATCH_COLUMN}=")) for n in names if n.startswith(f"{BATCH_COLUMN}=")]
+    return max(taken, default=-1) + 1
+
+
 def not_written_before(
     batch: DataFrame, root: str, schema: StructType, keys: tuple[str, ...], fmt: str = "parquet"
 ) -> DataFrame:

@@ -14,6 +14,8 @@ checkpoint skips what an earlier one has loaded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,11 +85,17 @@ def load_objects_stream(
     failures_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    loaded: Callable[[], None] | None = None,
 ):
-    """Start the loader over a stream of lake objects; every five minutes by default."""
+    """Start the loader over a stream of lake objects; every five minutes by default.
+
+    ``loaded`` is called after each batch, for example to refresh what reads the raw table.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         load_objects_batch(batch, batch_id, raw_dir, failures_dir)
+        if loaded:
+            loaded()
 
     return (
         objects.writeStream.foreachBatch(each)

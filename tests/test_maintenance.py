@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import candles, ingest, layers
 from quotelake.operators.changes import derived_price_changes
 from quotelake.operators.sizing import work_dir
-from quotelake.plans import maintenance, models
+from quotelake.plans import ingestion, maintenance, models
 from quotelake.sources import tables
 from quotelake.streaming import compaction, maintained
 from quotelake.streaming.day_table import merge_stream
@@ -106,3 +106,34 @@ def test_compacted_lake_holds_every_object(spark, folder):
         expected = tables.lake_objects(spark, where).where("object_key LIKE '%.json'").select("object_key", "body", "last_modified")
         found = compacted.select("object_key", "body", "last_modified")
         assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
+
+
+def test_rejects_are_written_with_the_accepted_messages(spark):
+    where, work = tables_dir("sf0.001"), work_dir(spark, "test-rejects")
+    ingestion.require_ticker(spark, where, work)
+    rejects = spark.read.parquet(f"{work}/messages/accepted=false").select("partition", "offset", "reason", "payload")
+    assert not diff_rows(rejects.collect(), ingestion.message_rejects(spark, where).collect())
+
+
+def test_raw_load_appends(spark):
+    where, work = tables_dir("sf0.001"), work_dir(spark, "test-append")
+    once = ingestion.raw_load(spark, where, work).count()
+    assert once and ingestion.raw_load(spark, where, work).count() == 2 * once
+
+
+def test_scheduled_loader_refreshes_the_layers(spark):
+    work = work_dir(spark, "test-schedule")
+
+    def archive(number):
+        body, _, _ = _raw("A", float(number), T0, T0)
+        spark.createDataFrame([(f"A/A_{number}.json", body, T0, 1)], OBJECTS).write.mode("append").parquet(f"{work}/objects")
+
+    archive(1)
+    query = ingestion.start_loader(spark, f"{work}/objects", work, {"processingTime": "1 second"})
+    try:
+        for number in (1, 2):
+            query.processAllAvailable()
+            assert spark.table(models.LAYER_VIEWS["silver"]).count() == number
+            archive(number + 1)
+    finally:
+        query.stop()
