@@ -5,10 +5,13 @@ of a word is then untouched in both, at its start or at its end. So each word en
 trie of all words at the node of its first half, and, read backwards, at that of its last.
 
 From there states of (word, position, node, edits) advance together. At each level they are
-joined with the trie's edges: a state follows its own letter, or spends its one edit on
-another letter or on skipping one. A state without edits stops where no other word
-continues, and one with an edit where its next letter does not follow. States that end on a word with one edit are its neighbours. A word skips letters
-and takes later ones of the alphabet only, as its neighbour does the reverse.
+joined with the trie's edges: a state follows its own letter, or spends its one edit on a
+later letter of the alphabet or on skipping its own, as its neighbour would do the reverse.
+A state without edits stops where no other word continues. One with an edit stops where no
+word ends as it does; where a single word is left, it has found its neighbour or none.
+
+Words of over ``LONGEST_WALKED`` letters would need as many levels. They are joined with
+others by their untouched half instead, and compared letter by letter.
 
 A NULL text has no words. Repeated rows count each time, and other columns are ignored. An
 empty table gives an empty result.
@@ -33,7 +36,9 @@ LETTERS = re.compile(rb"(?:[A-Za-z]+|\xc3[\x80-\xbf])+")
 FEWEST_LETTERS, FEWEST_COUNTED = 7, 2
 #: A word's usual form occurs at least so many times as often.
 USUAL = 10
+#: Ends each word in the trie; it sorts before all letters.
 END = "."
+LONGEST_WALKED = 32
 COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
 
@@ -59,69 +64,93 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return long_ones.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= FEWEST_COUNTED)
 
 
-def _node(text: str, depth: Column) -> Column:
-    return F.xxhash64("backwards", F.left(F.col(text), depth))
+def _bit(text: Column) -> Column:
+    """One of the 64 bits of a long, picked by the hash of a text."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(text), F.lit(64)).cast("int"))
 
 
-def trie_edges(sided: DataFrame) -> DataFrame:
-    """``depth, node, letter, child, below, next``, from the half of each word on.
+def _edges(unedited: DataFrame) -> DataFrame:
+    """``node, letter, below, hashes, rests``: the trie's edges at the level of these states.
 
-    ``below`` counts the words that pass or end at ``child``. ``next`` holds the letters that
-    follow it, and ``END`` if a word ends there.
+    ``below`` counts the words that go on through the edge and ``hashes`` combines their
+    hashes, so it is the hash of the word where there is one. ``rests`` has a bit for each
+    way in which they end.
     """
-    each = sided.withColumn("depth", F.explode(F.sequence("half", F.length("spelt") - 1)))
-    edges = each.select(
-        "depth",
-        _node("spelt", F.col("depth")).alias("node"),
-        F.substring("spelt", F.col("depth") + 1, F.lit(1)).alias("letter"),
-        _node("spelt", F.col("depth") + 1).alias("child"),
+    return unedited.groupBy("node", F.col("own").alias("letter")).agg(
+        F.count("*").alias("below"),
+        F.bit_xor(F.xxhash64("spelt")).alias("hashes"),
+        F.bit_or("rest").alias("rests"),
+    )
+
+
+def _advance(states: DataFrame, at: int) -> DataFrame:
+    """States whose node is ``at`` letters deep, moved one letter on; ``ended`` if on a neighbour."""
+    states = states.withColumns({
+        "node": F.xxhash64("backwards", F.left("spelt", F.lit(at))),
+        "own": F.substring("spelt", at + 1, 1),
+        "ahead": F.substring("spelt", at + 2, 1),
+        "rest": _bit(F.expr(f"substring(spelt, {at + 2})")),
+        "later_rest": _bit(F.expr(f"substring(spelt, {at + 3})")),
+    })
+    edges = _edges(states.filter("word IS NULL"))
+    can_edit = "word IS NULL AND own != '" + END + "'"
+    # A word one letter longer may enter one level later, so a word waits for it.
+    goes_on = f"below > 1 OR length(spelt) div 2 > {at}"
+    follows = F.expr(f"letter = own AND IF(word IS NULL, {goes_on}, rests & rest != 0)")
+    replaces = F.expr(f"{can_edit} AND letter > own AND rests & rest != 0")
+    skips = F.expr(f"{can_edit} AND letter = ahead AND own != ahead AND rests & later_rest != 0")
+    before, after = F.left("spelt", F.lit(at)), F.expr(f"substring(spelt, {at + 2})")
+    original = F.coalesce("word", "spelt").alias("word")
+    moves = F.array(
+        F.when(follows, F.struct("word", "spelt")),
+        F.when(replaces, F.struct(original, F.concat(before, "letter", after).alias("spelt"))),
+        F.when(skips, F.struct(original, F.concat(before, after).alias("spelt"))),
     )
-    edges = edges.groupBy("depth", "node", "letter", "child").agg(F.count("*").alias("below"))
-    ends = sided.select(_node("spelt", F.length("spelt")).alias("node"), F.lit(END).alias("letter"))
-    following = edges.select("node", "letter").union(ends).groupBy(F.col("node").alias("child"))
-    return edges.join(following.agg(F.array_join(F.collect_set("letter"), "").alias("next")), "child")
+    moved = states.join(edges, "node").filter(follows | replaces | skips)
+    moved = moved.select("backwards", "below", "hashes", F.explode(F.array_compact(moves)).alias("to"))
+    alone = F.expr("to.word IS NOT NULL AND below = 1")
+    moved = moved.filter(~alone | (F.col("hashes") == F.xxhash64("to.spelt")))
+    return moved.select("backwards", "to.word", "to.spelt", alone.alias("ended"))
+
+
+def _long_pairs(sided: DataFrame) -> DataFrame:
+    """``backwards, word, spelt`` for near words of which one has over ``LONGEST_WALKED`` letters."""
+    letters = F.length("spelt") - 1
+    words = sided.select("backwards", "half", F.col("spelt").alias("word"), letters.alias("letters"))
+    words = words.filter(F.col("letters") > LONGEST_WALKED).withColumn("start", F.xxhash64(F.left("word", F.col("half"))))
+    others = sided.filter(letters >= LONGEST_WALKED).select("backwards", "spelt", letters.alias("others"))
+    others = others.withColumn("half", F.explode(F.array_distinct(F.expr("array(others div 2, (others + 1) div 2)")).cast("array<int>")))
+    others = others.withColumn("start", F.xxhash64(F.left("spelt", F.col("half"))))
+    pairs = words.join(others, ["backwards", "half", "start"]).filter("letters - others IN (0, 1)")
+    return pairs.filter(F.levenshtein("word", "spelt", 1) == 1).select("backwards", "word", "spelt")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near`` for every two words one edit apart, both ways round."""
     tables = StoredTables(words.sparkSession, "spelling-variants")
-    sided = words.select(F.lit(False).alias("backwards"), F.col("word").alias("spelt"))
-    sided = sided.union(words.select(F.lit(True), F.reverse("word")))
+    sided = words.select(F.lit(False).alias("backwards"), F.concat("word", F.lit(END)).alias("spelt"))
+    sided = sided.union(words.select(F.lit(True), F.concat(F.reverse("word"), F.lit(END))))
     sided = tables.keep(sided.withColumn("half", F.floor((F.length("spelt") - 1) / 2).cast("int")))
-    edges = tables.keep(trie_edges(sided))
-    entering = sorted(r["half"] for r in sided.select("half").distinct().collect())
-    frontier, levels = None, []
+    walked = sided.filter(F.length("spelt") - 1 <= LONGEST_WALKED)
+    entering = {r["half"] for r in walked.select("half").distinct().collect()}
+    frontier, at = None, min(entering, default=0)
     while entering or frontier is not None:
-        at = entering[0] if frontier is None else levels[-1][0]
-        states = sided.filter(F.col("half") == at).select("backwards", "spelt", _node("spelt", F.lit(at)).alias("node"), F.lit(0).alias("edits"))
-        if entering and entering[0] == at:
-            entering.pop(0)
+        states = walked.filter(F.col("half") == at).select("backwards", F.lit(None).cast("string").alias("word"), "spelt")
+        entering.discard(at)
         if frontier is not None:
             states = states.union(frontier)
-        states = states.filter(F.length("spelt") > at)
-        own, letter = F.substring("spelt", at + 1, 1), F.col("letter")
-        ahead = F.when(F.length("spelt") > at + 1, F.substring("spelt", at + 2, 1)).otherwise(END)
-        here = edges.filter(F.col("depth").isin(at - 1, at)).select("node", "letter", "child", "below", "next")
-        allowed = F.when(F.col("edits") == 0, letter >= own).otherwise(letter == own)
-        unedited = (F.col("edits") == 0) & (letter == own)
-        lives = F.when(unedited, F.col("below") > 1).otherwise(F.contains("next", ahead))
-        followed = states.join(here, "node").filter(allowed & lives).select(
-            "backwards", "spelt", F.col("child").alias("node"), F.when(unedited, 0).otherwise(1).alias("edits")
-        )
-        skipped = states.filter("edits = 0").withColumn("edits", F.lit(1))
-        frontier = tables.keep(followed.union(skipped))
-        levels.append((at + 1, frontier))
+        level = tables.keep(_advance(states, at))
+        frontier = level.filter("NOT ended").drop("ended")
+        at += 1
         if frontier.isEmpty():
-            frontier = None
-    found = sided.limit(0).select(F.col("spelt").alias("word"), F.lit(0).cast("long").alias("node"), "backwards")
-    for at, level in levels:
-        ended = level.filter("edits = 1").filter(F.length("spelt") == at)
-        word = F.when(F.col("backwards"), F.reverse("spelt")).otherwise(F.col("spelt"))
-        found = found.union(ended.select(word, "node", "backwards"))
-    ends = sided.select(_node("spelt", F.length("spelt")).alias("node"), "backwards", "spelt")
-    pairs = found.join(ends, ["node", "backwards"])
-    near = F.when(F.col("backwards"), F.reverse("spelt")).otherwise(F.col("spelt")).alias("near")
-    pairs = pairs.select("word", near).filter(F.levenshtein("word", "near") == 1)
+            frontier, at = None, min(entering, default=at)
+    found = _long_pairs(sided)
+    if tables.paths[1:]:
+        levels = words.sparkSession.read.schema(level.schema).parquet(*tables.paths[1:])
+        found = found.union(levels.filter("ended").select("backwards", "word", "spelt"))
+    plain = [F.expr(f"trim(TRAILING '{END}' FROM {c})") for c in ("word", "spelt")]
+    word, near = (F.when(F.col("backwards"), F.reverse(c)).otherwise(c) for c in plain)
+    pairs = found.select(word.alias("word"), near.alias("near"))
     pairs = materialize(pairs.union(pairs.select("near", "word")).distinct())
     tables.remove()
     return pairs

@@ -16,16 +16,18 @@ class StoredTables:
     """
 
     def __init__(self, spark: SparkSession, job: str):
-        self._spark, self._folder, self._count = spark, work_dir(spark, job), 0
+        self._spark, self._folder = spark, work_dir(spark, job)
+        #: Folders of the tables kept so far, in order.
+        self.paths: list[str] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{self._count}"
-        self._count += 1
+        path = f"{self._folder}/{len(self.paths)}"
+        self.paths.append(path)
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
         """Delete the folder; no table of it can be read any more."""
-        if self._count:
+        if self.paths:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -37,6 +37,9 @@ def test_words_one_edit_apart(spark):
     words = {"".join(rng.choices("abé", k=rng.choice([7, 8, 9]))): rng.choice([2, 3, 30, 400]) for _ in range(250)}
     long_word = "".join(rng.choices("abc", k=60))
     words |= {long_word: 40, long_word[:-1]: 3, long_word[1:]: 2, long_word[:30] + "z" + long_word[30:]: 2, "short": 9, "Straight": 50, "straigt": 4}
+    for n in (sv.LONGEST_WALKED, 150):
+        longer = "".join(rng.choices("abc", k=n))
+        words |= {longer: 3, longer + "x": 30, longer[:9] + "x" + longer[9:]: 2, longer[:-9] + "x" + longer[-8:]: 2}
     texts = [None, "", "once only"] + [f"{w}, " * n for w, n in words.items()]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     got = sv.spelling_variants(sv.word_counts(docs)).collect()
