@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import ingest
-from quotelake.streaming.files import not_written_before, overwrite_batch
+from quotelake.streaming.files import overwrite_batch
+from quotelake.streaming.written_keys import append_new
 
 LAKE_RECORD_SCHEMA = T.StructType(
     [
@@ -74,9 +75,10 @@ def archive_batch(
             "topic",
             F.col("ticker").alias("symbol"),
         )
-        records = not_written_before(records, lake_dir, LAKE_RECORD_SCHEMA, ("topic", "partition", "offset"), "json")
-        spread = records.repartitionByRange("symbol", "partition", "offset")
-        overwrite_batch(spread, lake_dir, batch_id, fmt="json", partition_by=("symbol",), options=JSON_OPTIONS)
+        append_new(
+            records, lake_dir, batch_id, LAKE_RECORD_SCHEMA, ("topic", "partition", "offset"), "received_at", "json",
+            spread_by=("symbol", "partition", "offset"), partition_by=("symbol",), options=JSON_OPTIONS,
+        )
     finally:
         classified.unpersist()
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.streaming.files import _hadoop_path, stream_id
+from quotelake.streaming.files import hadoop_path, stream_id
 
 #: Folder of the rows without a day.
 NO_DAY = "none"
@@ -38,7 +38,7 @@ class DayTable:
         self.spark, self.root, self.schema, self.day_column = spark, root.rstrip("/"), schema, day_column
 
     def _commits(self) -> list[int]:
-        fs, folder = _hadoop_path(self.spark, f"{self.root}/commits")
+        fs, folder = hadoop_path(self.spark, f"{self.root}/commits")
         if not fs.exists(folder):
             return []
         path = self.spark._jvm.org.apache.hadoop.fs.Path
@@ -79,7 +79,7 @@ class DayTable:
             part = F.pmod(F.xxhash64(*self.schema.fieldNames()), "files").alias("part")
             rows = rows.join(F.broadcast(sizes), "day").select(*rows.columns, part).repartition("day", "part").drop("part")
         rows.write.partitionBy("day").parquet(folder)
-        fs, written = _hadoop_path(self.spark, folder)
+        fs, written = hadoop_path(self.spark, folder)
         names = [status.getPath().getName() for status in fs.listStatus(written)]
         new = [(n.removeprefix("day="), folder) for n in names if n.startswith("day=")]
         kept = [r for r in self._current()]

@@ -29,7 +29,8 @@ BATCH_BYTES = 64 * 1024**3
 ANY_AGE = "36500d"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as its API takes it."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -38,7 +39,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder (a dataset of part files) rather than one file."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
@@ -49,7 +50,7 @@ def stream_id(spark: SparkSession) -> str:
 
 def other_streams(spark: SparkSession, root: str) -> list[str]:
     """Folders under ``root`` that hold the batches of other streaming queries."""
-    fs, hpath = _hadoop_path(spark, root)
+    fs, hpath = hadoop_path(spark, root)
     if not fs.exists(hpath):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
@@ -59,28 +60,12 @@ def other_streams(spark: SparkSession, root: str) -> list[str]:
 
 def next_batch(spark: SparkSession, root: str) -> int:
     """The first free batch id for rows that are written outside any stream."""
-    fs, folder = _hadoop_path(spark, f"{root.rstrip('/')}/{STREAM_COLUMN}={NO_STREAM}")
+    fs, folder = hadoop_path(spark, f"{root.rstrip('/')}/{STREAM_COLUMN}={NO_STREAM}")
     names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
     taken = [int(n.removeprefix(f"{BATCH_COLUMN}=")) for n in names if n.startswith(f"{BATCH_COLUMN}=")]
     return max(taken, default=-1) + 1
 
 
-def not_written_before(
-    batch: DataFrame, root: str, schema: StructType, keys: tuple[str, ...], fmt: str = "parquet"
-) -> DataFrame:
-    """Rows of a micro-batch whose ``keys`` no other stream has written under ``root``.
-
-    A stream's own checkpoint already keeps it from taking an input twice. Earlier output is
-    therefore read only after a stream started over with a new checkpoint.
-    """
-    folders = other_streams(batch.sparkSession, root)
-    if not folders:
-        return batch
-    written = batch.sparkSession.read.schema(schema).format(fmt).load(folders).select(*keys)
-    same = [batch[k].eqNullSafe(written[k]) for k in keys]
-    return batch.join(written, same, "left_anti")
-
-
 def limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
     """Cap a file stream's micro-batches by number of files, or else by size."""
     if max_files:

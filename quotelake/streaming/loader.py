@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from quotelake.functions.json_fields import parse_document
 from quotelake.operators import ingest
 from quotelake.streaming.archive import JSON_OPTIONS, LAKE_RECORD_SCHEMA
-from quotelake.streaming.files import ANY_AGE, limited, not_written_before, overwrite_batch
+from quotelake.streaming.files import ANY_AGE, limited, overwrite_batch
+from quotelake.streaming.written_keys import append_new
 
 LOAD_INTERVAL = "5 minutes"
 
@@ -71,8 +72,7 @@ def load_objects_batch(
             stamp.alias("loaded_at"),
             "last_modified",
         )
-        rows = not_written_before(rows, raw_dir, RAW_SCHEMA, ("source_key", "last_modified"))
-        overwrite_batch(rows, raw_dir, batch_id)
+        append_new(rows, raw_dir, batch_id, RAW_SCHEMA, ("source_key", "last_modified"), "last_modified")
         failures = parsed.where(~F.col("loadable")).select("object_key", "body", "last_modified")
         overwrite_batch(failures, failures_dir, batch_id)
     finally:
@@ -124,8 +124,8 @@ def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir
             "partition",
             "offset",
         )
-        rows = not_written_before(rows, raw_dir, RAW_LOG_SCHEMA, ("source_key", "received_at", "partition", "offset"))
-        overwrite_batch(rows, raw_dir, batch_id)
+        keys = ("source_key", "received_at", "partition", "offset")
+        append_new(rows, raw_dir, batch_id, RAW_LOG_SCHEMA, keys, "received_at")
         failures = parsed.where(~loadable).select(
             "object_key", F.col("payload").alias("body"), F.col("received_at").alias("last_modified")
         )
