@@ -159,6 +159,26 @@ def test_urls_without_a_rule_are_judged_by_their_look(spark):
     assert {found[url] for url in odd} == {"block"}
 
 
+def test_shares_of_host_suffixes(spark):
+    urls = ["http://a.example.com/", "http://b.example.com/x", "http://example.com/", "none", None]
+    pages = url_filter.with_rule(url_filter.with_parts(spark.createDataFrame([(u,) for u in urls], "url string")))
+    shares = {r["url"]: r["suffix_share"] for r in url_filter.with_features(pages).collect()}
+    assert shares == dict(zip(urls, [0.4, 0.4, 0.2, 0.4, 0.4]))
+
+
+def test_judged_pages_keep_their_columns(spark):
+    urls = [f"http://example.net/{lang}/{i}" for lang in ("en", "de") for i in range(40)] + ["http://x.com/"]
+    rows = [(url, "mine", 1.5, "old") for url in urls + urls[:1]]
+    pages = spark.createDataFrame(rows, "url string, features string, length double, verdict string")
+    judged = url_filter.judge(pages)
+    assert judged.columns == ["url", "features", "length", *url_filter.RESULTS]
+    found = judged.collect()
+    assert sorted(r["url"] for r in found) == sorted(r[0] for r in rows)
+    assert {(r["features"], r["length"]) for r in found} == {("mine", 1.5)}
+    assert {r["verdict"] for r in found} == {"allow", "block"}
+    assert url_filter.judge(pages.limit(0)).collect() == []
+
+
 @pytest.fixture
 def labelled(spark):
     """Made-up documents in two languages of distinct letters."""
