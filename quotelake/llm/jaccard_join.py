@@ -17,7 +17,9 @@ Texts that can reach each other through prefixes form a neighbourhood. A small o
 compared within one cell. In a large one, the holders of each prefix entry are first
 compared with one leader. After that only holders outside the entry's main component are
 compared with the entry's other holders, so a huge group of copies costs little more than
-one pass, no text meets one that shares no prefix entry, and no link is missed.
+one pass, and no link is missed. Near copies of one text share many entries, so the entries
+of one leader, or of a whole neighbourhood, are compared as one wherever fewer rows then
+travel. A text is not sent to every other once for each entry that they share.
 
 A NULL text or one without words has no shingles and links with nothing; its component is
 its own id. Copies and repeated rows belong together. A component is named by its smallest
@@ -41,7 +43,8 @@ from quotelake.operators.sizing import materialize
 
 SIMILARITY = 75  # per cent
 ORDERS = 3
-BLOCK = 256
+BLOCK = 512  # texts
+BLOCK_SHINGLES = 500_000
 COLUMNS_AT_ONCE = 4096
 SHEET_FIELDS = "part long, block long, keys binary, owners binary, counts binary, shingles binary"
 TOTAL_FIELDS = "block long, keys binary, owners binary, counts binary, shared binary"
@@ -63,7 +66,7 @@ def shingle_shares(texts: DataFrame) -> DataFrame:
 
 
 def shingled(texts: DataFrame) -> DataFrame:
-    """``id, text_key, shingles`` of distinct texts, stored once."""
+    """``id, text_key, shingles`` of distinct texts; to be stored, as a second run may number them anew."""
 
     def new_step():
         shingler = Shingler()
@@ -71,7 +74,7 @@ def shingled(texts: DataFrame) -> DataFrame:
 
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     sets = map_texts(distinct, new_step, [T.StructField("shingles", T.ArrayType(T.LongType()))])
-    return materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+    return sets.withColumn("id", F.monotonically_increasing_id())
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(F.slice(F.sort_array(ranked), 1, rest), lambda s: s["holders"]))
 
     prefixes = shared.filter(rest > 0).select("id", *[prefix(k).alias(f"prefix_{k}") for k in range(ORDERS)])
-    return materialize(sets.select("id", "shingles").join(prefixes, "id"))
+    return sets.select("id", "shingles").join(prefixes, "id")
 
 
 def neighbourhoods(entries: DataFrame) -> DataFrame:
@@ -151,7 +154,8 @@ def _shared_counts(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
 def link_cell(cell: pa.Table) -> pa.Table:
     """Links that connect the texts of one cell, at most one fewer than texts.
 
-    Only pairs with an ``active`` text and different labels are compared.
+    Only pairs with an ``active`` text and different labels are compared, and of these only
+    pairs that share an entry in every prefix the cell has.
     """
     ids, active = cell["id"].to_numpy(), cell["active"].to_numpy()
     _, labels = np.unique(cell["label"].to_numpy(), return_inverse=True)
@@ -159,9 +163,9 @@ def link_cell(cell: pa.Table) -> pa.Table:
     sizes = np.array([len(s) for s in sets])
     candidates = np.minimum.outer(sizes, sizes) * 100 >= SIMILARITY * np.maximum.outer(sizes, sizes)
     candidates &= active[:, None] & (labels[:, None] != labels)
-    for order in range(ORDERS):
+    for prefix in [name for name in cell.column_names if name.startswith("prefix_")]:
         if candidates.any():
-            candidates &= _share_prefix(_lists(cell[f"prefix_{order}"]))
+            candidates &= _share_prefix(_lists(cell[prefix]))
     links = []
     rows = np.flatnonzero(candidates.any(axis=1))
     if len(rows):
@@ -176,7 +180,7 @@ def link_cell(cell: pa.Table) -> pa.Table:
 
 
 def _link(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return materialize(cells.groupBy(*keys).applyInArrow(link_cell, "a long, b long"))
+    return cells.groupBy(*keys).applyInArrow(link_cell, "a long, b long")
 
 
 def _numbers(count: str):
@@ -184,9 +188,9 @@ def _numbers(count: str):
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _blocks(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Per key, the number of blocks that hold its rows."""
-    return rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias(name))
+def _blocks_needed():
+    """How many blocks hold the rows of a group, by their number and their shingles ``n``."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES))
 
 
 def leader_cells(entries: DataFrame) -> DataFrame:
@@ -195,22 +199,33 @@ def leader_cells(entries: DataFrame) -> DataFrame:
     The leader comes first in a random order of all texts, so the entries of a group of
     copies have few leaders between them, and a text meets each of them once.
     """
-    leaders = entries.groupBy("entry").agg(F.min_by("id", F.xxhash64("id")).alias("leader"))
-    led = materialize(entries.join(leaders, "entry").select("leader", "id").filter("leader != id").distinct())
-    blocks = _blocks(led, "leader", "blocks")
-    members = led.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+    led = entries.select("leader", "id", "n").filter("leader != id").distinct()
+    blocks = led.groupBy("leader").agg(_blocks_needed().alias("blocks"))
+    members = led.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks", "n")
     leading = blocks.select("leader", F.col("leader").alias("id"), _numbers("blocks").alias("block"))
     cells = members.withColumn("active", F.lit(False)).unionByName(leading.withColumn("active", F.lit(True)))
     return cells.withColumn("label", F.col("id"))
 
 
-def mixed_cells(entries: DataFrame, links: DataFrame) -> DataFrame:
+def merged_entries(entries: DataFrame, whole: str) -> DataFrame:
+    """Make one entry of all those with the same ``whole``, where fewer rows then travel to cells."""
+    rows = F.count("*") * _blocks_needed()
+    apart = entries.groupBy(whole, "entry").agg(rows.alias("rows")).groupBy(whole).agg(F.sum("rows").alias("apart"))
+    together = entries.select(whole, "id", "n").distinct().groupBy(whole).agg(rows.alias("together"))
+    merge = apart.join(together, whole).select(whole, (F.col("together") <= F.col("apart")).alias("merge"))
+    entry = F.when(F.col("merge"), F.xxhash64(whole)).otherwise(F.col("entry"))
+    return entries.join(merge, whole).withColumn("entry", entry).drop("merge", whole).distinct()
+
+
+def mixed_cells(entries: DataFrame, links: DataFrame, tables: StoredTables) -> DataFrame:
     """For entries whose holders are not all linked: those outside the main component meet all."""
     found = connected_components(links).withColumnRenamed("node", "id")
-    labelled = materialize(entries.join(found, "id", "left").select("entry", "id", F.coalesce("component", "id").alias("label")))
+    labels = F.coalesce("component", "id").alias("label")
+    labelled = tables.keep(entries.join(found, "id", "left").select("entry", "id", "n", labels))
     main = labelled.groupBy("entry", "label").count().groupBy("entry").agg(F.max_by("label", "count").alias("main"))
     outside = labelled.join(main, "entry").filter("label != main").drop("main")
-    sizes = _blocks(outside, "entry", "groups").join(_blocks(labelled, "entry", "blocks"), "entry")
+    groups = outside.groupBy("entry").agg(_blocks_needed().alias("groups"))
+    sizes = groups.join(labelled.groupBy("entry").agg(_blocks_needed().alias("blocks")), "entry")
     asking = outside.join(sizes, "entry").withColumn("group", F.pmod(F.xxhash64("id", F.lit(2)), "groups"))
     asking = asking.select("entry", "id", "label", "group", _numbers("blocks").alias("block"), F.lit(True).alias("active"))
     asked = labelled.join(sizes, "entry").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -218,19 +233,23 @@ def mixed_cells(entries: DataFrame, links: DataFrame) -> DataFrame:
     return asking.unionByName(asked)
 
 
-def near_links(prefixed: DataFrame) -> DataFrame:
+def near_links(prefixed: DataFrame, tables: StoredTables) -> DataFrame:
     """Links that connect every pair of similar texts, directly or through others."""
-    entries = materialize(prefixed.select("id", F.explode("prefix_0").alias("entry")))
-    hoods = neighbourhoods(entries)
-    placed = materialize(hoods.join(hoods.groupBy("hood").agg(F.count("*").alias("texts")), "hood"))
-    small = placed.filter(F.col("texts") <= BLOCK).withColumns({"label": F.col("id"), "active": F.lit(True)})
-    links = _link(small.join(prefixed, "id"), ["hood"])
-    large = placed.filter(F.col("texts") > BLOCK)
+    entries = tables.keep(prefixed.select("id", F.size("shingles").alias("n"), F.explode("prefix_0").alias("entry")))
+    hoods = neighbourhoods(entries).join(entries.select("id", "n").distinct(), "id")
+    placed = tables.keep(hoods.join(hoods.groupBy("hood").agg(_blocks_needed().alias("blocks")), "hood"))
+    small = placed.filter("blocks = 1").select("hood", "id", F.col("id").alias("label"), F.lit(True).alias("active"))
+    links = tables.keep(_link(small.join(prefixed, "id"), ["hood"]))
+    large = placed.filter("blocks > 1").select("id", "hood")
     if large.isEmpty():
         return links
-    entries = materialize(entries.join(large.select("id"), "id", "left_semi"))
-    led = _link(leader_cells(entries).join(prefixed, "id"), ["leader", "block"])
-    rest = _link(mixed_cells(entries, led).join(prefixed, "id"), ["entry", "group", "block"])
+    entries = entries.join(large, "id")
+    leaders = entries.groupBy("entry").agg(F.min_by("id", F.xxhash64("id")).alias("leader"))
+    entries = tables.keep(entries.join(leaders, "entry"))
+    sets = prefixed.select("id", "shingles")
+    led = tables.keep(_link(leader_cells(entries).join(sets, "id"), ["leader", "block"]))
+    merged = merged_entries(merged_entries(entries, "leader"), "hood")
+    rest = tables.keep(_link(mixed_cells(merged, led, tables).join(sets, "id"), ["entry", "group", "block"]))
     return links.union(led).union(rest)
 
 
@@ -244,8 +263,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shares = tables.keep(shingle_shares(texts.select("text_key", "text")))
     enough = F.col("n_shingles") * SIMILARITY <= F.col("shared") * 100
     possible = tables.keep(shares.filter(enough).filter("n_shingles > 0").select("text_key"))
-    sets = shingled(texts.select("text_key", "text").join(possible, "text_key"))
-    components = connected_components(near_links(with_prefixes(sets)))
+    sets = tables.keep(shingled(texts.select("text_key", "text").join(possible, "text_key")))
+    components = connected_components(near_links(tables.keep(with_prefixes(sets)), tables))
     keys = sets.select("id", "text_key").join(components.withColumnRenamed("node", "id"), "id")
     grouped = shares.join(keys.select("text_key", "component"), "text_key", "left").select(
         "text_key",

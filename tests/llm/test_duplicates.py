@@ -136,6 +136,29 @@ def test_rows_compared_grow_with_texts_that_share_passages(spark, monkeypatch):
     assert compared[1] <= 2.5 * compared[0]
 
 
+def test_near_copies_do_not_meet_once_for_each_shared_shingle(spark, monkeypatch):
+    """Made-up copies of one text, each with a few words changed; about a third link with none."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(160):
+        changed = set(rng.sample(range(120), rng.randint(1, 5)))
+        texts.append(" ".join(f"x{rng.randrange(10**6)}" if i in changed else w for i, w in enumerate(words)))
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    link, compared = jaccard_join._link, []
+
+    def counting(cells, keys):
+        compared.append(cells.count())
+        return link(cells, keys)
+
+    monkeypatch.setattr(jaccard_join, "_link", counting)
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = found.select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force_components(rows))
+    assert sum(compared) <= 3 * len(texts) * len(texts) / 16 + 10 * len(texts)
+
+
 def test_components_of_a_long_chain_and_a_hot_node(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1500)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
