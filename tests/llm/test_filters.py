@@ -159,6 +159,21 @@ def test_urls_without_a_rule_are_judged_by_their_look(spark):
     assert {found[url] for url in odd} == {"block"}
 
 
+def test_trees_learn_from_every_decided_url(spark, monkeypatch):
+    seen = []
+
+    class Counting(url_filter.GBTClassifier):
+        def fit(self, examples):
+            seen.append(examples.count())
+            return super().fit(examples)
+
+    monkeypatch.setattr(url_filter, "GBTClassifier", Counting)
+    pages = spark.range(30_000).selectExpr("concat('http://example.net/', if(id % 2 = 0, 'en/', 'de/'), id) AS url")
+    assert url_filter.judge(pages).count() == 30_000
+    assert seen == [pages.filter("pmod(xxhash64(url), 4) != 0").count()]
+    assert seen[0] > 20_000
+
+
 def test_shares_of_host_suffixes(spark):
     urls = ["http://a.example.com/", "http://b.example.com/x", "http://example.com/", "none", None]
     pages = url_filter.with_rule(url_filter.with_parts(spark.createDataFrame([(u,) for u in urls], "url string")))
