@@ -46,6 +46,7 @@ ORDERS = 3
 BLOCK = 512  # texts
 BLOCK_SHINGLES = 500_000
 COLUMNS_AT_ONCE = 4096
+MOST_PLACES = 2**27  # bits of a bitmap of keys: 16 MB
 SHEET_FIELDS = "part long, block long, keys binary, owners binary, counts binary, shingles binary"
 TOTAL_FIELDS = "block long, keys binary, owners binary, counts binary, shared binary"
 SHARE_FIELDS = "text_key binary, n_shingles long, shared long"
@@ -65,14 +66,33 @@ def shingle_shares(texts: DataFrame) -> DataFrame:
     return shares.groupBy("text_key").agg(F.max("n_shingles").alias("n_shingles"), F.max("shared").alias("shared"))
 
 
-def shingled(texts: DataFrame) -> DataFrame:
-    """``id, text_key, shingles`` of distinct texts; to be stored, as a second run may number them anew."""
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and a few others, found without a shuffle of ``rows``.
+
+    Every task gets a bitmap of the hashes of ``keys``, of two bytes a key and at most
+    ``MOST_PLACES`` bits. A fuller bitmap lets more of the other rows pass.
+    """
+    places = min(16 * (1 + keys.count()), MOST_PLACES)
+    place = F.pmod(F.xxhash64(key), F.lit(places)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = keys.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmap), bucket == F.col("bucket")).filter(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return found.select(*rows.columns)
+
+
+def shingled(texts: DataFrame, possible: DataFrame) -> DataFrame:
+    """``id, text_key, shingles`` of distinct texts with a ``possible`` key.
+
+    To be stored, as a second run may number them anew.
+    """
 
     def new_step():
         shingler = Shingler()
         return lambda batch: {"shingles": [shingler.of(t).view(np.int64) for t in batch]}
 
-    distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    distinct = likely_among(texts, possible, "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
+    distinct = distinct.join(possible, "text_key")
     sets = map_texts(distinct, new_step, [T.StructField("shingles", T.ArrayType(T.LongType()))])
     return sets.withColumn("id", F.monotonically_increasing_id())
 
@@ -82,14 +102,13 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
 
     An entry of a prefix stands for all its shingles that the same texts hold.
     """
-    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # Shuffled once and read twice. No id is NULL; said here, as Spark would infer it for one of the reads only.
+    each = sets.filter("id IS NOT NULL").select("id", F.explode("shingles").alias("shingle")).repartition("shingle")
     held = each.groupBy("shingle").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("holders"))
     held = held.filter("held > 1").withColumn("holders", F.xxhash64("held", "holders"))
-    shared = each.join(held, "shingle").groupBy("id", "n").agg(
-        F.collect_list(F.struct("held", "holders", "shingle")).alias("shared")
-    )
+    shared = each.join(held, "shingle").groupBy("id").agg(F.collect_list(F.struct("held", "holders")).alias("shared"))
     # Shingles that no other text holds come first in every order and fill part of the prefix.
-    needed = F.ceil(F.col("n") * SIMILARITY / 100)
+    needed = F.ceil(F.size("shingles") * SIMILARITY / 100)
     rest = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
 
     def prefix(order: int):
@@ -99,14 +118,13 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
             lambda s: F.struct(
                 F.when(exact, s["held"]).otherwise(F.floor(F.log2(s["held"]))).alias("rarity"),
                 F.xxhash64(s["holders"], F.lit(order)).alias("tie"),
-                s["shingle"].alias("shingle"),
                 s["holders"].alias("holders"),
             ),
         )
         return F.array_distinct(F.transform(F.slice(F.sort_array(ranked), 1, rest), lambda s: s["holders"]))
 
-    prefixes = shared.filter(rest > 0).select("id", *[prefix(k).alias(f"prefix_{k}") for k in range(ORDERS)])
-    return sets.select("id", "shingles").join(prefixes, "id")
+    both = sets.select("id", "shingles").join(shared, "id").filter(rest > 0)
+    return both.select("id", "shingles", *[prefix(k).alias(f"prefix_{k}") for k in range(ORDERS)])
 
 
 def neighbourhoods(entries: DataFrame) -> DataFrame:
@@ -263,7 +281,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shares = tables.keep(shingle_shares(texts.select("text_key", "text")))
     enough = F.col("n_shingles") * SIMILARITY <= F.col("shared") * 100
     possible = tables.keep(shares.filter(enough).filter("n_shingles > 0").select("text_key"))
-    sets = tables.keep(shingled(texts.select("text_key", "text").join(possible, "text_key")))
+    sets = tables.keep(shingled(texts.select("text_key", "text"), possible))
     components = connected_components(near_links(tables.keep(with_prefixes(sets)), tables))
     keys = sets.select("id", "text_key").join(components.withColumnRenamed("node", "id"), "id")
     grouped = shares.join(keys.select("text_key", "component"), "text_key", "left").select(

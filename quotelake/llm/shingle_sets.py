@@ -44,6 +44,15 @@ SHEET = pa.schema(
 )
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 by byte place, so that a shuffle compresses small ones to little."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def _sheets(block: int, keys: list[bytes], sets: list[np.ndarray], parts: int) -> Iterator[dict]:
     """Rows that carry a block of texts to the tasks that count shingles, one for each task.
 
@@ -74,8 +83,8 @@ def _sheets(block: int, keys: list[bytes], sets: list[np.ndarray], parts: int) -
             yield {
                 "part": p,
                 "block": block,
-                "owners": owners.tobytes(),
-                "counts": counts.astype("<u4").tobytes(),
+                "owners": _packed(np.diff(owners.astype(np.int64), prepend=0)),
+                "counts": _packed(counts),
                 "shingles": values.tobytes(),
             }
 
@@ -109,13 +118,17 @@ TOTALS = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("keys",
 
 
 def count_shared(sheets: pa.Table) -> pa.Table:
-    """For each block, how many shingles of one part its texts share with others: one row."""
+    """For each block, how many shingles of one part its texts share with others: one row.
+
+    Texts that share none of the part are left out.
+    """
     totals, dealt = [], []
     for row in sheets.to_pylist():
         if row["keys"] is not None:
             totals.append({"block": row["block"], "keys": row["keys"], "counts": row["counts"], "shared": row["shingles"]})
         else:
-            dealt.append((row["block"], row["owners"], np.frombuffer(row["counts"], "<u4"), np.frombuffer(row["shingles"], "<u4")))
+            owners = np.cumsum(_unpacked(row["owners"]))
+            dealt.append((row["block"], owners, _unpacked(row["counts"]), np.frombuffer(row["shingles"], "<u4")))
     if dealt:
         every = np.concatenate([values for *_, values in dealt])
         _, inverse, held = np.unique(every, return_inverse=True, return_counts=True)
@@ -123,9 +136,12 @@ def count_shared(sheets: pa.Table) -> pa.Table:
         start = 0
         for block, owners, counts, values in dealt:
             sums = np.append(0, np.cumsum(again[start : start + counts.sum()]))
-            ends = np.cumsum(counts, dtype=np.int64)
-            shared = (sums[ends] - sums[ends - counts]).astype("<u4")
-            totals.append({"block": block, "owners": owners, "shared": shared.tobytes()})
+            ends = np.cumsum(counts)
+            shared = sums[ends] - sums[ends - counts]
+            some = shared > 0
+            if some.any():
+                steps = np.diff(owners[some], prepend=0)
+                totals.append({"block": block, "owners": _packed(steps), "shared": _packed(shared[some])})
             start += len(values)
     return pa.Table.from_pylist(totals, TOTALS)
 
@@ -140,6 +156,6 @@ def add_up_shares(totals: pa.Table) -> pa.Table:
     shared = np.frombuffer(texts["shared"], "<u4").astype(np.int64)
     for row in rows:
         if row["keys"] is None:
-            shared[np.frombuffer(row["owners"], "<u4")] += np.frombuffer(row["shared"], "<u4")
+            shared[np.cumsum(_unpacked(row["owners"]))] += _unpacked(row["shared"])
     keys = [texts["keys"][at : at + KEY_BYTES] for at in range(0, len(texts["keys"]), KEY_BYTES)]
     return pa.table([keys, np.frombuffer(texts["counts"], "<u4").astype(np.int64), shared], schema=SHARES)

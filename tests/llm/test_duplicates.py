@@ -3,12 +3,15 @@
 import hashlib
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
 
-from quotelake.llm import exact_dedup, jaccard_join
+from quotelake.llm import exact_dedup, jaccard_join, shingle_sets
 from quotelake.llm.cuckoo_index import CuckooIndex
 from quotelake.llm.graph_components import connected_components
+from quotelake.operators.sizing import work_dir
 
 
 @pytest.fixture
@@ -166,3 +169,32 @@ def test_components_of_a_long_chain_and_a_hot_node(spark):
     for r in found:
         components.setdefault(r["component"], set()).add(r["node"])
     assert sorted(map(len, components.values())) == [301, 500]
+
+
+def test_texts_without_a_possible_key_are_not_shuffled(spark):
+    """Made-up texts; keys are compared as a bitmap before any text moves."""
+    rows = spark.range(20_000).selectExpr("id", "unhex(md5(cast(id AS string))) AS text_key")
+    keys = rows.filter("id % 100 = 0").select("text_key")
+    found = {r["id"] for r in jaccard_join.likely_among(rows, keys, "text_key").collect()}
+    assert set(range(0, 20_000, 100)) <= found and len(found) < 3000
+    assert jaccard_join.likely_among(rows, keys.limit(0), "text_key").isEmpty()
+
+
+def test_shingles_are_shuffled_once_to_find_their_holders(spark):
+    sets = spark.range(50).selectExpr("id", "array(id, id + 1, id + 2) AS shingles")
+    path = work_dir(spark, "test-shingles")
+    sets.write.parquet(path)
+    prefixed = jaccard_join.with_prefixes(spark.read.parquet(path))
+    prefixed.collect()
+    plan = prefixed._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_COL") >= 1 and "ReusedExchange" in plan
+
+
+def test_counts_of_shared_shingles_take_few_bytes_for_many_tasks():
+    """Made-up sets of which a task gets about one shingle each, as over large tables."""
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 2**63, 200, dtype=np.uint64) for _ in range(2000)]
+    keys = [i.to_bytes(16, "big") for i in range(2000)]
+    rows = [r for r in shingle_sets._sheets(0, keys, sets, 1000) if "owners" in r]
+    apart = sum(len(zlib.compress(r["owners"], 1)) + len(zlib.compress(r["counts"], 1)) for r in rows)
+    assert apart <= 200 * 2000  # a byte for each shingle
