@@ -17,7 +17,7 @@ from quotelake.plans import ingestion
 from quotelake.plans.models import LAYER_VIEWS, publish_layers
 from quotelake.sources import tables
 from quotelake.streaming import loader, refresh, topic
-from quotelake.streaming.files import run_to_completion, stream_parquet
+from quotelake.streaming.files import run_to_completion, shared_listing, stream_parquet
 
 
 def archive_and_load(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame:
@@ -27,12 +27,13 @@ def archive_and_load(spark: SparkSession, messages: DataFrame, work: str) -> Dat
     object key (data, source_key, loaded_at), stored once for all layers.
     """
     ingestion.archive_messages(messages, work)
-    records = loader.stream_lake_log(spark, f"{work}/lake")
-    run_to_completion(
-        lambda: loader.load_log_stream(
-            records, f"{work}/raw", f"{work}/failures", f"{work}/checkpoints/load", trigger={"availableNow": True}
+    with shared_listing(spark):
+        records = loader.stream_lake_log(spark, f"{work}/lake")
+        run_to_completion(
+            lambda: loader.load_log_stream(
+                records, f"{work}/raw", f"{work}/failures", f"{work}/checkpoints/load", trigger={"availableNow": True}
+            )
         )
-    )
     return materialize(loader.latest_versions(spark, f"{work}/raw"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import ingest
-from quotelake.streaming.files import overwrite_batch
+from quotelake.streaming.files import overwrite_batch, shared_listing
 from quotelake.streaming.written_keys import append_new
 
 LAKE_RECORD_SCHEMA = T.StructType(
@@ -106,7 +106,8 @@ def archive_stream(
 def _lake_files(spark: SparkSession, lake_dir: str, symbol: str | None = None) -> DataFrame:
     # The records carry the symbol as ticker; the folder column only picks the folders to read.
     with_folder = T.StructType([*LAKE_RECORD_SCHEMA.fields, T.StructField("symbol", T.StringType())])
-    files = spark.read.schema(with_folder).options(**JSON_OPTIONS).json(lake_dir)
+    with shared_listing(spark):
+        files = spark.read.schema(with_folder).options(**JSON_OPTIONS).json(lake_dir)
     if symbol is not None:
         files = files.where(F.col("symbol") == symbol)
     return files.select(*LAKE_RECORD_SCHEMA.fieldNames())

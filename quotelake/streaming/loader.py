@@ -112,8 +112,12 @@ def stream_lake_log(spark: SparkSession, lake_dir: str, max_files_per_trigger: i
 
 
 def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir: str) -> None:
-    """Load one batch of lake records: every record becomes a raw row (versions kept)."""
-    parsed = records.withColumn("doc", parse_document("payload")).persist()
+    """Load one batch of lake records: every record becomes a raw row (versions kept).
+
+    The lake has a file for each symbol. Its rows are dealt anew, so that the raw table gets
+    files by size and not one for every few symbols.
+    """
+    parsed = records.hint("rebalance").withColumn("doc", parse_document("payload")).persist()
     try:
         loadable = F.coalesce(ingest.is_json_object(F.col("doc")), F.lit(False))
         rows = parsed.where(loadable).select(

@@ -11,6 +11,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.operators.sizing import work_dir
 from quotelake.plans import flows, ingestion
@@ -240,3 +241,26 @@ def test_objects_never_loaded_loaded_twice_and_deleted(spark):
     expected = [("A", day, 2, 2, 1), ("B", day, 1, 0, 0), ("C", None, 0, 1, 0)]
     found = ingestion.lake_objects_per_symbol_day(spark, tables)
     assert not diff_rows([tuple(r) for r in found.collect()], expected)
+
+
+def test_a_lake_of_many_small_files_costs_few_tasks_and_raw_files(spark):
+    """Made-up quotes of a hundred symbols, each in a folder of its own."""
+    work = work_dir(spark, "test-small-files")
+    lake, context = f"{work}/lake", spark.sparkContext
+    quotes = [(f"S{i}/S{i}_9.json", _quote(f"S{i}", 1.0, 9), None, 0, i, f"S{i}", "quotes", f"S{i}") for i in range(100)]
+    schema = T.StructType([*archive.LAKE_RECORD_SCHEMA.fields, T.StructField("symbol", T.StringType())])
+    spark.createDataFrame(quotes, schema).coalesce(1).write.partitionBy("symbol").json(lake)
+    context.setJobGroup("list-lake", "list the lake")
+    try:
+        objects = archive.read_lake_objects(spark, lake)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("list-lake") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(s.numTasks <= 4 * context.defaultParallelism for s in stages)
+    assert objects.count() == 100
+
+    records = spark.read.schema(archive.LAKE_RECORD_SCHEMA).json(lake).repartition(40)
+    loader.load_log_batch(records, 0, f"{work}/raw", f"{work}/failures")
+    raw = spark.read.parquet(f"{work}/raw")
+    assert raw.count() == 100 and len(raw.inputFiles()) <= 10
