@@ -31,13 +31,15 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 GONE = -1
 #: Merges are replayed once so many words, repeats included, have been read.
 SLICE_WORDS = 2_000_000
+#: Pairs are first looked up so many at a time, which bounds the 64-bit numbers this takes.
+PAIRS_AT_ONCE = 100_000
 
 
 class MergeReplay:
     """Encodes lists of words with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         merged = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -52,7 +54,7 @@ class MergeReplay:
         """Rank of the token that each pair merges to, or ``no_rank``."""
         if not len(self.pairs):
             return np.full(len(left), self.no_rank)
-        pairs = (left << 32) | right
+        pairs = (left.astype(np.int64) << 32) | right
         at = np.minimum(self.pairs.searchsorted(pairs), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pairs) & (left != GONE), self.merged[at], self.no_rank)
 
@@ -63,12 +65,15 @@ class MergeReplay:
         encoded = [w.encode("utf-8") for w in words]
         lengths = np.array([len(w) for w in encoded], dtype=np.int64)
         ends = np.cumsum(lengths + 1) - 1  # a gone symbol ends each word, as no pair reaches across it
-        symbols = np.zeros(ends[-1] + 1, dtype=np.int64)
+        symbols = np.zeros(ends[-1] + 1, dtype=np.int32)
         symbols[ends] = GONE
         symbols[symbols != GONE] = self.byte_ranks[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
         after = np.minimum(np.arange(1, len(symbols) + 1, dtype=np.int32), len(symbols) - 1)
         before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
-        ranks = np.append(self.rank_of(symbols[:-1], symbols[1:]), self.no_rank).astype(np.int32)
+        ranks = np.full(len(symbols), self.no_rank, dtype=np.int32)
+        for start in range(0, len(symbols) - 1, PAIRS_AT_ONCE):
+            right = symbols[start + 1 : start + 1 + PAIRS_AT_ONCE]
+            ranks[start : start + len(right)] = self.rank_of(symbols[start : start + len(right)], right)
         places: dict[int, list[np.ndarray]] = {}
         waiting: list[int] = []
 
@@ -164,14 +169,16 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, schema: pa.Sch
         for start in range(0, whole.num_rows, ROWS_AT_ONCE):
             batch = whole.slice(start, ROWS_AT_ONCE)
             texts = [known.of(split(text)).astype(np.int32) for text in batch.column("text").to_pylist()]
-            waiting.append((batch.drop_columns(["text"]), texts))
+            others = batch.drop_columns(["text"])
+            # A copy, as a slice would keep the texts of its whole batch in memory.
+            waiting.append((others.take(pa.array(np.arange(others.num_rows))), texts))
             read += sum(map(len, texts))
             if read >= SLICE_WORDS or len(known) - len(counts) >= WORDS_REMEMBERED // 2:
                 ids, lengths = replay.encode(list(known)[len(counts) :])
                 flat, counts = np.append(flat, ids), np.append(counts, lengths)
                 yield from encoded()
                 waiting, read = [], 0
-                if len(known) > WORDS_REMEMBERED:
+                if len(known) >= WORDS_REMEMBERED // 2:
                     known, flat, counts = WordIds(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
     ids, lengths = replay.encode(list(known)[len(counts) :])
     flat, counts = np.append(flat, ids), np.append(counts, lengths)

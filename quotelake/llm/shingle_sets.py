@@ -11,7 +11,8 @@ from pyspark import TaskContext
 
 from quotelake.llm.text_columns import SHINGLE_WORDS, WORDS_REMEMBERED
 
-BLOCK_SHINGLES = 4_000_000
+#: A task sorts about so many shingles at once, which bounds its memory.
+BLOCK_SHINGLES = 1_000_000
 KEY_BYTES = 16
 FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD]
 

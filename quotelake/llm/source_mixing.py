@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ LEAST_SHARD_BLOCKS = 4096
 TASK_SLOTS = 100_000
 #: Documents of one source are laid out in groups of about this many.
 GROUP_ROWS = 50_000
+PLAN = pa.schema(
+    [
+        ("source_no", pa.int64()),
+        ("source", pa.string()),
+        ("source_size", pa.int64()),
+        ("target", pa.float64()),
+        ("blocks", pa.int64()),
+        ("slots", pa.int64()),
+    ]
+)
 
 
 def target_words(sizes: list[int], weights: list[float]) -> list[float]:
@@ -149,18 +160,28 @@ def source_plan(placed: DataFrame) -> list[dict]:
     return plan
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """Rows of the driver as a DataFrame.
+
+    They go through Arrow: for a list of rows Spark starts Python processes of another kind
+    on the executors, which then stay in memory beside those of the next steps.
+    """
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema))
+
+
 def drawn_blocks(spark: SparkSession, plan: list[dict]) -> DataFrame:
     """Every slot of the mix: the source, block and epoch it holds, and its shard."""
     draws = [(s, i, first, n, plan[i]["blocks"]) for s, i, first, n in draw_shards([p["slots"] for p in plan])]
-    table_ = spark.createDataFrame(draws, "shard long, source_no long, first long, slots long, blocks long")
+    names = ["shard", "source_no", "first", "slots", "blocks"]
+    table_ = small_table(spark, draws, pa.schema([(name, pa.int64()) for name in names]))
     fields = "source_no long, block long, epoch long, shard long, slot long"
     tasks = max(1, min(len(draws), sum(p["slots"] for p in plan) // TASK_SLOTS))
     return table_.repartition(tasks, "shard", "source_no").mapInPandas(_slots_to_blocks, fields)
 
 
 def _plan_table(spark: SparkSession, plan: list[dict]) -> DataFrame:
-    fields = "source_no long, source string, source_size long, target double, blocks long, slots long"
-    return spark.createDataFrame([tuple(p.values()) for p in plan], fields)
+    return small_table(spark, [tuple(p.values()) for p in plan], PLAN)
 
 
 def taken_spans(placed: DataFrame, plan: list[dict]) -> DataFrame:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from quotelake.llm import bpe_codec, token_counts
 from quotelake.llm.bpe_vocabulary import read_ranks, vocabulary_path
+from quotelake.llm.text_columns import ROWS_AT_ONCE
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS, CODEC = vocabulary_path(token_counts.VOCABULARY), vocabulary_path(bpe_codec.VOCABULARY)
@@ -96,3 +97,12 @@ def test_columns_nulls_repeats_and_clashing_names(spark):
     assert got[1]["decoded_sha256"] == hashlib.sha256(b"the theme").hexdigest()
     assert got[None]["n_tokens"] == 0 and got[None]["ids_sha256"] == hashlib.sha256(b"").hexdigest()
     assert bpe_codec.round_trip(docs.limit(0), CODEC).count() == 0
+
+
+def test_encoded_rows_do_not_hold_the_memory_of_their_whole_batch():
+    rows = 4 * ROWS_AT_ONCE
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(rows), pa.int64()), "text": ["a text"] * rows})
+    schema = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.binary())])
+    made = list(bpe_codec._encode_batches(iter([batch]), CODEC, schema))
+    assert [i for part in made for i in part.column("doc_id").to_pylist()] == list(range(rows))
+    assert all(part.column("doc_id").get_total_buffer_size() < 2 * 8 * ROWS_AT_ONCE for part in made)
