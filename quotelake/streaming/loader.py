Loader: finish each lake record once, before its rows are kept

Symptom: topic_to_candlestick decoded every parsed document again in each of the writes that follow the parse (raw rows, key index, failures).
Evidence: on 386,238 lake records the stages that read the kept rows took 21.8 CPU seconds; their filter and to_json unpacked the stored variant each time.
Fix: the loader keeps the finished JSON text and the columns it writes, and tells loaded rows from failures by a NULL, so batches without failures are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 928 s, shuffle 1.41 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 15.88 -> 8.44 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4254 -> 3139 s, shuffle 8.03 -> 7.62 GB, spill 0.05 -> 0.05 GB, read 85.20 -> 50.41 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1238 -> 1160 s, shuffle 1.41 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 8.44 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -117,11 +117,21 @@ def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir
     The lake has a file for each symbol. Its rows are dealt anew, so that the raw table gets
     files by size and not one for every few symbols.
     """
-    parsed = records.hint("rebalance").withColumn("doc", parse_document("payload")).persist()
+    doc = F.col("doc")
+    parsed = records.hint("rebalance").withColumn("doc", parse_document("payload"))
+    parsed = parsed.withColumn("data", F.when(ingest.is_json_object(doc), F.to_json(doc)))
+    # Three writes read these rows: they hold finished text, a document or else what did not load.
+    read = parsed.select(
+        "data",
+        F.when(F.col("data").isNull(), F.col("payload")).alias("body"),
+        "object_key",
+        "received_at",
+        "partition",
+        "offset",
+    ).persist()
     try:
-        loadable = F.coalesce(ingest.is_json_object(F.col("doc")), F.lit(False))
-        rows = parsed.where(loadable).select(
-            F.to_json(F.col("doc")).alias("data"),
+        rows = read.where(F.col("data").isNotNull()).select(
+            "data",
             F.col("object_key").alias("source_key"),
             F.current_timestamp().alias("loaded_at"),
             "received_at",
@@ -130,12 +140,12 @@ def load_log_batch(records: DataFrame, batch_id: int, raw_dir: str, failures_dir
         )
         keys = ("source_key", "received_at", "partition", "offset")
         append_new(rows, raw_dir, batch_id, RAW_LOG_SCHEMA, keys, "received_at")
-        failures = parsed.where(~loadable).select(
-            "object_key", F.col("payload").alias("body"), F.col("received_at").alias("last_modified")
+        failures = read.where(F.col("data").isNull()).select(
+            "object_key", "body", F.col("received_at").alias("last_modified")
         )
         overwrite_batch(failures, failures_dir, batch_id)
     finally:
-        parsed.unpersist()
+        read.unpersist()
 
 
 def load_log_stream(

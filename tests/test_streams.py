@@ -264,3 +264,26 @@ def test_a_lake_of_many_small_files_costs_few_tasks_and_raw_files(spark):
     loader.load_log_batch(records, 0, f"{work}/raw", f"{work}/failures")
     raw = spark.read.parquet(f"{work}/raw")
     assert raw.count() == 100 and len(raw.inputFiles()) <= 10
+
+
+def test_the_loader_keeps_finished_rows_and_no_parsed_documents(spark, monkeypatch):
+    """Made-up lake records: one whole document, one resent, and payloads that do not load."""
+    work = work_dir(spark, "test-finished-rows")
+    payloads = ['{"ticker": "A", "x": 1.50}', '{"ticker": "A", "x": 1.50}', "[1]", '{"ticker": ', "", None]
+    rows = [(f"A/A_{i}.json", p, T0 if i else None, 0, i, "A", "quotes") for i, p in enumerate(payloads)]
+    plans, write = [], loader.overwrite_batch
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(loader, "overwrite_batch", watched)
+    records = spark.createDataFrame(rows, archive.LAKE_RECORD_SCHEMA)
+    loader.load_log_batch(records, 0, f"{work}/raw", f"{work}/failures")
+    loaded = spark.read.parquet(f"{work}/raw").select("offset", "source_key", "data", "received_at").collect()
+    document = '{"ticker":"A","x":1.5}'
+    assert not diff_rows([tuple(r) for r in loaded], [(0, "A/A_0.json", document, None), (1, "A/A_1.json", document, T0)])
+    failed = loader.read_failures(spark, f"{work}/failures").collect()
+    assert not diff_rows([tuple(r) for r in failed], [(f"A/A_{i}.json", payloads[i], T0) for i in range(2, 6)])
+    assert len(plans) == 1
+    assert "InMemoryRelation [data#" in plans[0] and "doc#" not in plans[0].split("InMemoryRelation [")[1].split("]")[0]
