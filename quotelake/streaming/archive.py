Consumer: build each message's lake record once, before its rows are kept

Symptom: archive_topic_to_lake worked out every object key twice, from the parsed document and by a search through its text: once to choose the ranges of the lake write and once to write.
Evidence: on 386,238 accepted messages these two stages took 19.9 CPU seconds, most of it for the key; the kept rows also held the raw bytes and the parsed document.
Fix: the object key is made in the pass that parses the messages, and only the columns of the lake and the reject table are kept.
Effect: at 1 GB of input CPU 743 -> 711 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 4.92 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2281 -> 1856 s, shuffle 3.82 -> 3.82 GB, spill 0.05 -> 0.00 GB, read 48.32 -> 29.40 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 717 -> 670 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 4.92 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -58,29 +58,28 @@ def archive_batch(
 
     Messages that an earlier stream archived to the same lake are not appended again.
     """
-    classified = ingest.classify_messages(batch).persist()
+    classified = ingest.classify_messages(batch)
+    # Several writes read these rows: they hold finished columns and no parsed documents.
+    keyed = classified.select(
+        ingest.object_key(F.col("ticker"), ingest.key_time(classified)).alias("object_key"),
+        "payload",
+        F.col("timestamp").alias("received_at"),
+        "partition",
+        "offset",
+        "ticker",
+        "topic",
+        "reason",
+    ).persist()
     try:
-        rejects = classified.where(F.col("reason").isNotNull()).select(
-            "payload", "reason", "topic", "partition", "offset"
-        )
+        rejects = keyed.where(F.col("reason").isNotNull()).select("payload", "reason", "topic", "partition", "offset")
         overwrite_batch(rejects, rejects_dir, batch_id)
-        accepted = ingest.require_ticker(classified)
-        records = accepted.select(
-            ingest.object_key(F.col("ticker"), ingest.key_time(accepted)).alias("object_key"),
-            "payload",
-            F.col("timestamp").alias("received_at"),
-            "partition",
-            "offset",
-            "ticker",
-            "topic",
-            F.col("ticker").alias("symbol"),
-        )
+        records = ingest.require_ticker(keyed).drop("reason").withColumn("symbol", F.col("ticker"))
         append_new(
             records, lake_dir, batch_id, LAKE_RECORD_SCHEMA, ("topic", "partition", "offset"), "received_at", "json",
             spread_by=("symbol", "partition", "offset"), partition_by=("symbol",), options=JSON_OPTIONS,
         )
     finally:
-        classified.unpersist()
+        keyed.unpersist()
 
 
 def archive_stream(

@@ -266,18 +266,25 @@ def test_a_lake_of_many_small_files_costs_few_tasks_and_raw_files(spark):
     assert raw.count() == 100 and len(raw.inputFiles()) <= 10
 
 
+def _watch_writes(monkeypatch, module):
+    """The columns that are kept in memory for each later ``overwrite_batch`` of a module."""
+    kept, write = [], module.overwrite_batch
+
+    def watched(df, *args, **kwargs):
+        plan = df._jdf.queryExecution().withCachedData().toString()
+        kept.append({c.strip().split("#")[0] for c in plan.split("InMemoryRelation [")[1].split("]")[0].split(",")})
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(module, "overwrite_batch", watched)
+    return kept
+
+
 def test_the_loader_keeps_finished_rows_and_no_parsed_documents(spark, monkeypatch):
     """Made-up lake records: one whole document, one resent, and payloads that do not load."""
     work = work_dir(spark, "test-finished-rows")
     payloads = ['{"ticker": "A", "x": 1.50}', '{"ticker": "A", "x": 1.50}', "[1]", '{"ticker": ', "", None]
     rows = [(f"A/A_{i}.json", p, T0 if i else None, 0, i, "A", "quotes") for i, p in enumerate(payloads)]
-    plans, write = [], loader.overwrite_batch
-
-    def watched(df, *args, **kwargs):
-        plans.append(df._jdf.queryExecution().withCachedData().toString())
-        write(df, *args, **kwargs)
-
-    monkeypatch.setattr(loader, "overwrite_batch", watched)
+    kept = _watch_writes(monkeypatch, loader)
     records = spark.createDataFrame(rows, archive.LAKE_RECORD_SCHEMA)
     loader.load_log_batch(records, 0, f"{work}/raw", f"{work}/failures")
     loaded = spark.read.parquet(f"{work}/raw").select("offset", "source_key", "data", "received_at").collect()
@@ -285,5 +292,22 @@ def test_the_loader_keeps_finished_rows_and_no_parsed_documents(spark, monkeypat
     assert not diff_rows([tuple(r) for r in loaded], [(0, "A/A_0.json", document, None), (1, "A/A_1.json", document, T0)])
     failed = loader.read_failures(spark, f"{work}/failures").collect()
     assert not diff_rows([tuple(r) for r in failed], [(f"A/A_{i}.json", payloads[i], T0) for i in range(2, 6)])
-    assert len(plans) == 1
-    assert "InMemoryRelation [data#" in plans[0] and "doc#" not in plans[0].split("InMemoryRelation [")[1].split("]")[0]
+    assert kept == [{"data", "body", "object_key", "received_at", "partition", "offset"}]
+
+
+def test_the_consumer_keeps_finished_rows_and_no_parsed_documents(spark, monkeypatch):
+    """Made-up messages: three with a ticker, one of them sent twice, and four to reject."""
+    work = work_dir(spark, "test-finished-messages")
+    values = [b'{"ticker": "A", "timestamp": 1.0}', b'{"ticker": 7}', b'{"ticker": "", "timestamp": null}', b"[1]", b'{"timestamp": 5}', b"\xff", None]
+    messages = [_message(v, i, i) for i, v in enumerate(values)]
+    kept = _watch_writes(monkeypatch, archive)
+    batch = spark.createDataFrame([*messages, messages[0]], topic.MESSAGE_SCHEMA)
+    archive.archive_batch(batch, 0, f"{work}/lake", f"{work}/rejects")
+    second = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    expected = [("A/A_1.0.json", 0), ("A/A_1.0.json", 0), (f"7/7_{second + 1}.json", 1), (f"/_{second + 2}.json", 2)]
+    lake = spark.read.schema(archive.LAKE_RECORD_SCHEMA).json(f"{work}/lake")
+    assert not diff_rows([tuple(r) for r in lake.select("object_key", "offset").collect()], expected)
+    rejects = archive.read_rejects(spark, f"{work}/rejects").select("offset", "reason", "payload")
+    expected = [(3, "not_json", "[1]"), (4, "no_ticker", '{"timestamp": 5}'), (5, "not_json", "\ufffd"), (6, "not_json", None)]
+    assert not diff_rows([tuple(r) for r in rejects.collect()], expected)
+    assert kept == [{"object_key", "payload", "received_at", "partition", "offset", "ticker", "topic", "reason"}]
